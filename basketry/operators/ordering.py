@@ -28,7 +28,12 @@ def with_position(df: DataFrame, order: Sequence[Column | str], name: str = "pos
     partition count, so adaptive execution leaves its partition boundaries
     alone and the count pass and the numbering pass see the same partitions.
     """
+    from basketry.session import cut_lineage
+
     order = [F.col(c) if isinstance(c, str) else c for c in order]
+    # The rows are read twice (partition counts, then numbering); a reliable
+    # checkpoint makes both reads cheap and identical.
+    df = cut_lineage(df)
     ranged = df.repartitionByRange(_partitions(df), *order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), _LOCAL_BITS)

@@ -169,9 +169,10 @@ long AS (
   UNION ALL SELECT 'frequency', CAST(frequency AS DOUBLE) FROM r
   UNION ALL SELECT 'monetary', CAST(monetary AS DOUBLE) FROM r
 )
-SELECT measure, q, quantile_cont(v, q) AS value
-FROM long, (VALUES (0.25), (0.5), (0.75), (0.95)) qs(q)
-WHERE v IS NOT NULL GROUP BY measure, q
+SELECT measure, 0.25 AS q, quantile_cont(v, 0.25) AS value FROM long WHERE v IS NOT NULL GROUP BY measure
+UNION ALL SELECT measure, 0.5, quantile_cont(v, 0.5) FROM long WHERE v IS NOT NULL GROUP BY measure
+UNION ALL SELECT measure, 0.75, quantile_cont(v, 0.75) FROM long WHERE v IS NOT NULL GROUP BY measure
+UNION ALL SELECT measure, 0.95, quantile_cont(v, 0.95) FROM long WHERE v IS NOT NULL GROUP BY measure
 """
 
 TRIM_OUTLIERS = f"""
