@@ -24,19 +24,20 @@ def _partitions(df: DataFrame) -> int:
 def with_position(df: DataFrame, order: Sequence[Column | str], name: str = "pos") -> DataFrame:
     """Add a 0-based global position in ``order``.
 
-    Ties get distinct, arbitrary positions.  The range shuffle has an explicit
-    partition count, so adaptive execution leaves its partition boundaries
-    alone and the count pass and the numbering pass see the same partitions.
+    Ties get distinct, arbitrary positions.
     """
     from basketry.session import cut_lineage
 
     order = [F.col(c) if isinstance(c, str) else c for c in order]
-    # The rows are read twice (partition counts, then numbering); a reliable
-    # checkpoint makes both reads cheap and identical.
-    df = cut_lineage(df)
     ranged = df.repartitionByRange(_partitions(df), *order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
-        "_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), _LOCAL_BITS)
+    # Range boundaries come from a sample seeded by the RDD id, so two
+    # evaluations could split differently.  The partition and in-partition
+    # position are therefore materialised once, in a reliable checkpoint,
+    # and both the count pass and the numbering pass read those values.
+    tagged = cut_lineage(
+        ranged.withColumn("_part", F.spark_partition_id()).withColumn(
+            "_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), _LOCAL_BITS)
+        )
     )
     # one row per partition: small and bounded by the partition count
     counts = sorted(tagged.groupBy("_part").count().collect())
