@@ -8,3 +8,19 @@ until a result is written.
 """
 
 __all__ = ["session", "schemas"]
+
+
+def _ship_by_value() -> None:
+    """Pickle this package's functions by value inside Python UDFs, so that
+    executors run them without having the package installed."""
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+
+        cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    except (ImportError, ValueError, AttributeError):
+        pass
+
+
+_ship_by_value()
