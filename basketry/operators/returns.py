@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.dates import epoch_micros
+from basketry.session import cut_lineage
 from basketry.operators.cleaning import (
     LINE_COLUMNS,
     drop_service_codes,
@@ -45,7 +46,10 @@ def _events(base: DataFrame) -> DataFrame:
 def return_status(base: DataFrame) -> DataFrame:
     """One row per return: its key, ``need`` (= -quantity), number of
     candidates and the chosen purchase (null when none is chosen)."""
-    ev = _events(base).repartition("customer_id", "stock_code")
+    # The narrow event rows (key, id, quantity, time) feed both the running
+    # window and the quantity ladder; writing them once, already partitioned
+    # by key, keeps the wide deduplication from being recomputed per branch.
+    ev = cut_lineage(_events(base).repartition("customer_id", "stock_code"))
     earlier = Window.partitionBy(*KEY).orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
     is_purchase = F.col("quantity") > 0
     ranked = ev.withColumn("candidates", F.count(F.when(is_purchase, 1)).over(earlier)).withColumn(
