@@ -154,6 +154,16 @@ def test_gmm_is_a_fixed_point(spark, sf_small):
         assert (model["weights"] > 0).all()
 
 
+def test_side_by_side_fits_match_single_fits(spark, sf_small):
+    rows = cluster_jobs.standardized_kept(spark, sf_small).cache()
+    specs = [(2, "full"), (3, "diag"), (3, "spherical")]
+    for (k, cov), many in zip(specs, gmm.fit_many(rows, Z, specs)):
+        one = gmm.fit_gmm(rows, Z, k, cov)
+        assert many["iterations"] == one["iterations"], (k, cov)
+        assert np.allclose(many["means"], one["means"], atol=1e-8)
+        assert np.allclose(many["covariances"], one["covariances"], atol=1e-8)
+
+
 def test_hierarchical_matches_exact_ward_cut(spark, sf_small):
     out = cluster_jobs.segment_customers_hierarchical(spark, sf_small).toPandas().sort_values("customer_id")
     rows = cluster_jobs.standardized_kept(spark, sf_small).orderBy("customer_id").toPandas()
