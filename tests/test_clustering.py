@@ -192,3 +192,31 @@ def test_kmeans_recovers_planted_blobs(spark):
     for g in range(3):
         assert len(set(lab[g * 50 : (g + 1) * 50])) == 1
     assert len(set(lab)) == 3
+
+
+def test_dbscan_sweep_matches_runs_one_by_one(spark):
+    rng = np.random.default_rng(11)
+    x = np.vstack([rng.normal(0, 0.25, (60, 2)), rng.normal(2, 0.4, (40, 2)), rng.uniform(-2, 4, (25, 2)), [[7.0, 7.0]] * 4, [[12.0, 0.0]]])
+    ids = np.arange(len(x)) * 3 + 2
+    df = spark.createDataFrame([(int(i), float(a), float(b)) for i, (a, b) in zip(ids, x)], "id long, a double, b double")
+    eps_values, levels = [0.2, 0.35, 0.6], [1, 2, 4, 7]
+    got = {(r["eps"], r["min_samples"]): (r["clusters"], r["noise"], r["points"]) for r in db.dbscan_sweep(df, "id", ["a", "b"], eps_values, levels).collect()}
+    assert len(got) == len(eps_values) * len(levels)
+    for e in eps_values:
+        for m in levels:
+            labels = list(_brute_dbscan(ids, x, e, m).values())
+            want = (len({c for c in labels if c >= 0}), sum(c < 0 for c in labels), len(x))
+            assert got[(e, m)] == want, (e, m)
+
+
+def test_dbscan_parameter_sweep_laws(spark, sf_small):
+    pdf = cluster_jobs.dbscan_parameter_sweep(spark, sf_small).toPandas()
+    assert len(pdf) == 100 and pdf[["eps", "min_samples"]].drop_duplicates().shape[0] == 100
+    assert (pdf.loc[pdf.min_samples == 1, "noise"] == 0).all()
+    for _, g in pdf.sort_values("min_samples").groupby("eps"):
+        assert g["noise"].is_monotonic_increasing
+    single = cluster_jobs.segment_customers_dbscan(spark, sf_small).toPandas()
+    row = pdf[(pdf.eps == 0.5) & (pdf.min_samples == 5)].iloc[0]
+    assert row["clusters"] == single.loc[single.cluster >= 0, "cluster"].nunique()
+    assert row["noise"] == (single.cluster < 0).sum()
+    assert row["noise_pct"] == pytest.approx(100 * row["noise"] / len(single))
