@@ -18,11 +18,16 @@ customer/product key, so the match never builds those pairs:
   the maximum over levels is the answer.  The fan-out per return is bounded
   by the number of distinct purchase quantities of its key, not by the
   number of purchases.
+
+A customer and code with more than ``hot_rows`` events is cut into time
+slices: running windows work inside a slice and a prefix over per-slice
+summaries adds the earlier slices, so even a key holding a large share of
+all lines is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.dates import epoch_micros
@@ -36,6 +41,10 @@ from basketry.operators.cleaning import (
 
 KEY = ["customer_id", "stock_code"]
 
+# events of one customer and code above which its running windows are cut
+# into time slices of about this many rows each
+HOT_ROWS = 1_000_000
+
 
 def _events(base: DataFrame) -> DataFrame:
     return base.filter(F.col("quantity") != 0).select(
@@ -43,34 +52,107 @@ def _events(base: DataFrame) -> DataFrame:
     )
 
 
-def return_status(base: DataFrame) -> DataFrame:
+def _hot_keys(ev: DataFrame, hot_rows: int) -> DataFrame:
+    """Keys with more than ``hot_rows`` events, with their time span.
+
+    Which keys are sliced, and how finely, only spreads the work: any choice
+    gives the same matches, since slice numbers never fall as time grows.  So
+    hot keys are found from a seeded sample of the events (all of them when
+    ``hot_rows`` is small); every event is still matched.  At most
+    events / ``hot_rows`` keys pass, which bounds the table.
+    """
+    fraction = min(1.0, 1000.0 / hot_rows)
+    return (
+        ev.sample(fraction=fraction, seed=17)
+        .groupBy(*KEY)
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_t0"), F.max("_t").alias("_t1"))
+        .filter(F.col("_n") > hot_rows * fraction)
+        .select(*KEY, (F.col("_n") / F.lit(fraction)).alias("_n"), "_t0", "_t1")
+    )
+
+
+def _sliced(ev: DataFrame, hot: DataFrame, hot_rows: int) -> DataFrame:
+    """Add ``_s``: 0 for ordinary keys; for a hot key, equal-width time slices
+    numbered in time order, about one per ``hot_rows`` events.  Rows of one
+    instant share a slice."""
+    slices = F.ceil(F.col("_n") / F.lit(hot_rows))
+    at = F.floor((F.col("_t") - F.col("_t0")) * slices / (F.col("_t1") - F.col("_t0") + 1))
+    return ev.join(F.broadcast(hot), KEY, "left").select(
+        *ev.columns, F.coalesce(at, F.lit(0)).cast("long").alias("_s"), F.col("_n").isNotNull().alias("_hot")
+    )
+
+
+def _before(df: DataFrame, part: list[str], specs: list[tuple[str, str, Column]], sliced: bool) -> DataFrame:
+    """Add, per (name, "count" | "max", column), that aggregate over the rows
+    of the same ``part`` strictly earlier in ``_t``.
+
+    Within a slice a running window does the work; when keys are sliced,
+    earlier slices of hot keys contribute through a prefix over per-slice
+    summaries, so no key is ever ordered inside a single task.
+    """
+    agg = {"count": F.count, "max": F.max}
+    inside = Window.partitionBy(*part, *(["_s"] if sliced else [])).orderBy("_t").rangeBetween(
+        Window.unboundedPreceding, -1
+    )
+    names = [f"{name}_in" if sliced else name for name, _, _ in specs]
+    out = df.select("*", *[agg[kind](col).over(inside).alias(n) for n, (_, kind, col) in zip(names, specs)])
+    if not sliced:
+        return out
+    summary = df.filter(F.col("_hot")).groupBy(*part, "_s").agg(
+        *[agg[kind](col).alias(f"{name}_sum") for name, kind, col in specs]
+    )
+    earlier = Window.partitionBy(*part).orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
+    roll = {"count": F.sum, "max": F.max}
+    prefix = summary.select(
+        *part, "_s", *[roll[kind](f"{name}_sum").over(earlier).alias(f"{name}_pre") for name, kind, _ in specs]
+    )
+    joined = out.join(prefix, [*part, "_s"], "left")
+    combined = [
+        (F.col(f"{name}_in") + F.coalesce(F.col(f"{name}_pre"), F.lit(0))).alias(name)
+        if kind == "count"
+        else F.greatest(f"{name}_in", f"{name}_pre").alias(name)
+        for name, kind, _ in specs
+    ]
+    return joined.select(*df.columns, *combined)
+
+
+def return_status(base: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """One row per return: its key, ``need`` (= -quantity), number of
     candidates and the chosen purchase (null when none is chosen)."""
-    # The narrow event rows (key, id, quantity, time) feed both the running
-    # window and the quantity ladder; writing them once, already partitioned
-    # by key, keeps the wide deduplication from being recomputed per branch.
-    ev = cut_lineage(_events(base).repartition("customer_id", "stock_code"))
-    earlier = Window.partitionBy(*KEY).orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
+    # The narrow event rows (key, id, quantity, time) feed the hot-key
+    # search, the running windows and the quantity ladder; writing them once
+    # keeps the wide deduplication from being recomputed per branch.
+    ev = cut_lineage(_events(base))
+    hot = _hot_keys(ev, hot_rows)
+    sliced = not hot.isEmpty()
+    if sliced:
+        ev = _sliced(ev, hot, hot_rows).repartition(*KEY, "_s")
+    else:
+        ev = ev.select("*", F.lit(0).cast("long").alias("_s"), F.lit(False).alias("_hot")).repartition(*KEY)
     is_purchase = F.col("quantity") > 0
-    ranked = ev.withColumn("candidates", F.count(F.when(is_purchase, 1)).over(earlier)).withColumn(
-        "_latest", F.max(F.when(is_purchase, F.col("line_id"))).over(earlier)
+    ranked = _before(
+        ev,
+        KEY,
+        [("candidates", "count", F.when(is_purchase, 1)), ("_latest", "max", F.when(is_purchase, F.col("line_id")))],
+        sliced,
     )
     returns = ranked.filter(F.col("quantity") < 0).select(
-        *KEY, "line_id", "quantity", (-F.col("quantity")).alias("need"), "_t", "candidates", "_latest"
+        *KEY, "line_id", "quantity", (-F.col("quantity")).alias("need"), "_t", "_s", "_hot", "candidates", "_latest"
     )
 
-    purchases = ev.filter(is_purchase).select(*KEY, F.col("quantity").alias("q"), "_t", F.col("line_id").alias("_pid"))
+    purchases = ev.filter(is_purchase).select(
+        *KEY, F.col("quantity").alias("q"), "_t", "_s", "_hot", F.col("line_id").alias("_pid")
+    )
     levels = purchases.select(*KEY, "q").distinct()
     several = returns.filter(F.col("candidates") >= 2)
     probes = several.join(levels, KEY).filter(F.col("q") >= F.col("need")).select(
-        *KEY, "q", "_t", F.col("line_id").alias("_rid")
+        *KEY, "q", "_t", "_s", "_hot", F.col("line_id").alias("_rid")
     )
     stacked = purchases.withColumn("_rid", F.lit(None).cast("long")).unionByName(
         probes.withColumn("_pid", F.lit(None).cast("long"))
     )
-    level_window = Window.partitionBy(*KEY, "q").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
     ladder = (
-        stacked.withColumn("_best", F.max("_pid").over(level_window))
+        _before(stacked, [*KEY, "q"], [("_best", "max", F.col("_pid"))], sliced)
         .filter(F.col("_rid").isNotNull())
         .groupBy("_rid")
         .agg(F.max("_best").alias("_covering"))
@@ -100,18 +182,18 @@ def cancelled_quantities(status: DataFrame) -> DataFrame:
     )
 
 
-def match_returns(base: DataFrame) -> DataFrame:
+def match_returns(base: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Every base line with ``quantity_cancelled`` (0 when nothing cancels it)."""
-    cancelled = cancelled_quantities(return_status(base))
+    cancelled = cancelled_quantities(return_status(base, hot_rows))
     return base.join(cancelled, "line_id", "left").withColumn(
         "quantity_cancelled", F.coalesce(F.col("quantity_cancelled"), F.lit(0).cast("long"))
     )
 
 
-def unmatched_returns(base: DataFrame) -> DataFrame:
+def unmatched_returns(base: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Returns that cancel nothing, with the reason and the candidate count."""
     return (
-        return_status(base)
+        return_status(base, hot_rows)
         .filter(F.col("chosen").isNull())
         .select(
             "line_id",
@@ -143,13 +225,13 @@ def return_candidates(base: DataFrame) -> DataFrame:
     )
 
 
-def clean_sales(base: DataFrame) -> DataFrame:
+def clean_sales(base: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Clean purchase lines with ``quantity_cancelled`` and ``net_amount``.
 
     Matching runs before the code and price filters, so a return can cancel
     a purchase that is later dropped, and a fully cancelled purchase stays.
     """
-    matched = match_returns(base)
+    matched = match_returns(base, hot_rows)
     sales = drop_zero_price(drop_service_codes(keep_purchases(matched)))
     net = (F.col("unit_price") * (F.col("quantity") - F.col("quantity_cancelled"))).cast("decimal(38,4)")
     return sales.select(*LINE_COLUMNS, "quantity_cancelled", net.alias("net_amount"))

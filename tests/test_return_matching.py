@@ -44,3 +44,37 @@ def test_unmatched_reasons(spark):
     df = spark.createDataFrame(_rows(), INVOICE_LINES).drop("export_file")
     got = {r["line_id"]: (r["reason"], r["candidates"]) for r in returns.unmatched_returns(df).collect()}
     assert got == {11: ("too_small", 2), 16: ("no_candidate", 0), 20: ("no_candidate", 0)}
+
+
+def test_time_slices_of_hot_keys_match_the_same_purchases(spark):
+    df = spark.createDataFrame(_rows(), INVOICE_LINES).drop("export_file")
+    want = {r["line_id"]: r["quantity_cancelled"] for r in returns.match_returns(df).collect()}
+    for hot_rows in (1, 2, 3):
+        got = {r["line_id"]: r["quantity_cancelled"] for r in returns.match_returns(df, hot_rows).collect()}
+        assert got == want, hot_rows
+
+
+def test_one_busy_key_split_in_time(spark):
+    import random
+
+    rng = random.Random(5)
+    rows = []
+    for line_id in range(1, 401):
+        qty = rng.choice([1, 2, 3, 5, 8, 12]) * (-1 if rng.random() < 0.35 else 1)
+        # few distinct hours, so many lines share an instant
+        ts = dt.datetime(2011, 1, 1 + rng.randrange(20), rng.choice([9, 13]), 0)
+        rows.append((line_id, f"{'C' if qty < 0 else ''}{line_id:06d}", "20001", "ITEM", qty, ts,
+                     Decimal("1.0000"), "10001", "United Kingdom", "f1"))
+    df = spark.createDataFrame(rows, INVOICE_LINES).drop("export_file")
+    want = sorted(returns.return_status(df).select("line_id", "candidates", "chosen").collect())
+    for hot_rows in (7, 50):
+        assert sorted(returns.return_status(df, hot_rows).select("line_id", "candidates", "chosen").collect()) == want
+
+
+def test_slices_on_odd_tables(spark, odd_dir):
+    from basketry.plans.sales_jobs import base_lines
+
+    base = base_lines(spark, odd_dir)
+    want = returns.clean_sales(base)
+    got = returns.clean_sales(base, 2)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
