@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.dates import ntz_literal, whole_days
 from basketry.operators.ordering import exact_quantiles
+from basketry.operators.single_row import with_single_row
 
 DEFAULT_AS_OF = "2011-12-10 00:00:00"
 RFM_MEASURES = ["recency", "frequency", "monetary"]
@@ -102,7 +103,7 @@ def trim_outliers(rfm_rows: DataFrame, q: float = 0.95, cols=("frequency", "mone
     for c in cols:
         cond = F.col(c).cast("double") <= F.col(f"{c}_limit")
         keep = cond if keep is None else keep & cond
-    return rows.join(F.broadcast(limits), how="cross").filter(keep).select(*rfm_rows.columns)
+    return with_single_row(rows, limits).filter(keep).select(*rfm_rows.columns)
 
 
 def top_customers(rfm_rows: DataFrame, n: int | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.numeric import is_finite
+from basketry.operators.single_row import with_single_row
 from basketry.schemas import FEATURES, REQUIRED_FEATURE_COLUMNS
 
 
@@ -69,7 +70,7 @@ def apply_scaling(df: DataFrame, stats: DataFrame, cols: Sequence[str] = FEATURE
 
     ``stats`` is one row, joined as a broadcast.
     """
-    joined = df.join(F.broadcast(stats), how="cross")
+    joined = with_single_row(df, stats)
     out = joined
     for c in cols:
         mean, std = F.col(f"{c}_mean"), F.col(f"{c}_std")

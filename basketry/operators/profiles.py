@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.numeric import equal_width_bin, percent_text, signed_fixed
 from basketry.operators.ordering import exact_quantiles
+from basketry.operators.single_row import with_single_row
 from basketry.schemas import FEATURES
 
 SEGMENT_NAMES = ["least profitable", "promising", "most valuable"]
@@ -165,7 +166,7 @@ def tier_clusters(df: DataFrame, cuts: Sequence[float] = (0.33, 0.66)) -> DataFr
         return F.when(v < F.col(f"{c}_cut0"), F.lit("low")).when(v < F.col(f"{c}_cut1"), F.lit("medium")).otherwise(F.lit("high"))
 
     return (
-        med.join(F.broadcast(cutrow), how="cross")
+        with_single_row(med, cutrow)
         .join(sizes, "cluster")
         .select(
             "cluster", "median_total_spend", "median_frequency",
@@ -210,7 +211,7 @@ def _ranges(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def scatter_bins(df: DataFrame, x: str = "total_spend", y: str = "frequency", bins: int = 20) -> DataFrame:
     """Customers per grid cell and cluster on two features."""
     axes = list(dict.fromkeys([x, y]))
-    ranged = df.join(F.broadcast(_ranges(df, axes)), how="cross")
+    ranged = with_single_row(df, _ranges(df, axes))
     xb = equal_width_bin(x, F.col(f"{x}_min"), F.col(f"{x}_max"), bins)
     yb = equal_width_bin(y, F.col(f"{y}_min"), F.col(f"{y}_max"), bins)
     return ranged.groupBy("cluster", xb.alias("x_bin"), yb.alias("y_bin")).agg(F.count(F.lit(1)).alias("customers"))
@@ -218,7 +219,7 @@ def scatter_bins(df: DataFrame, x: str = "total_spend", y: str = "frequency", bi
 
 def pair_bins(df: DataFrame, cols: Sequence[str] = FEATURES, bins: int = 10) -> DataFrame:
     """Grid counts for every ordered feature pair plus per-cluster histograms."""
-    ranged = df.join(F.broadcast(_ranges(df, cols)), how="cross")
+    ranged = with_single_row(df, _ranges(df, cols))
     binned = ranged.select(
         "cluster", *[equal_width_bin(c, F.col(f"{c}_min"), F.col(f"{c}_max"), bins).alias(f"_b_{c}") for c in cols]
     )
