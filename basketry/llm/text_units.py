@@ -3,13 +3,25 @@
 from __future__ import annotations
 
 import re
-from functools import lru_cache
+from array import array
+from collections.abc import Iterator
+from functools import cached_property, lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Encoded words kept before the table is begun anew; bounds a task's memory.
+#: Encoded words that are remembered, the first and so mostly frequent ones; bounds a task's memory.
 MAX_WORDS = 1_000_000
+#: End of the Latin letters that are single characters in every normal form.
+LATIN_END = 0x250
+#: Texts whose words are looked up together.
+BATCH_TEXTS = 10_000
+#: A run of Latin letters with the blank before it, or a run of anything else.
+_RUNS = re.compile(r" ?[^\W\d_]+|(?: (?![^\W\d_])|[^ \w]|[\d_])+")
+#: Apostrophes may begin contractions, white space runs are split by what follows, other marks may combine.
+_UNUSUAL = re.compile(r"['\u0250-\U0010ffff\x80-\xbf\xd7\xf7]|\s\s|\s$|^\s")
 _BLANK_AFTER_SPACE = re.compile(r" (?<=\s )")
 _BLANK_AFTER_TEXT = re.compile(r"(?<=\S) ")
 
@@ -37,21 +49,78 @@ class WordEncoder(dict):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._merge = self._tokenizer.model.tokenize
+        self._missed = 0
+        self._marks = lru_cache(1 << 16)(self._ids)
+        specials = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._special = re.compile("|".join(map(re.escape, specials)) or r"(?!)")
         self.largest_id = max(self._tokenizer.get_vocab().values())
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _piece(self, text: str) -> str | None:
+        """What the merges see of the text, if the splitter makes a single piece of it."""
+        normal = self._tokenizer.normalizer.normalize_str(text) if self._tokenizer.normalizer else text
+        pieces = self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)
+        return pieces[0][0] if len(pieces) == 1 else None
+
+    @cached_property
+    def _letters(self) -> dict[int, str]:
+        """What the merges see of each Latin letter, and of the blank before a word (by its code, 32)."""
+        letters = {ord(c): self._piece(c) for c in map(chr, range(LATIN_END)) if c.isalpha()}
+        blank = (self._piece(" a") or "")[:-1]
+        return {32: blank} | letters
+
+    def _letter_ids(self, run: str) -> bytes:
+        return array("I", [t.id for t in self._merge(run.translate(self._letters))]).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        self[word] = ids = self._ids(" " + word)
+        """Ids of a blank and the word.
+
+        Runs of Latin letters and of ASCII marks are pieces of their own, so
+        they go to the merges alone, and the marks are remembered.  Words where
+        the splitter may do otherwise are left to the whole tokenizer.
+        """
+        if word.isalpha() and max(word) < chr(LATIN_END):
+            ids = self._letter_ids(" " + word)
+        elif _UNUSUAL.search(word) or self._special.search(word):
+            ids = self._ids(" " + word)
+        else:
+            runs = _RUNS.findall(" " + word)
+            ids = b"".join(self._letter_ids(r) if r[-1].isalpha() else self._marks(r) for r in runs)
+        self._missed += 1
+        if len(self) < MAX_WORDS:
+            self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
         first, *words = split_at_blanks(text)
-        if len(self) > MAX_WORDS:
-            self.clear()
         return self._ids(first) + b"".join(map(self.__getitem__, words))
 
+    def encode_all(self, texts: pa.StringArray) -> Iterator[bytes]:
+        """Ids of each text, in order; each distinct word of a batch is looked up once."""
+        for begin in range(0, len(texts), BATCH_TEXTS):
+            if self._missed > 3 * MAX_WORDS:  # the texts have changed, so other words are frequent now
+                self.clear()
+                self._missed = 0
+            yield from self._encode_batch(texts.slice(begin, BATCH_TEXTS))
+
+    def _encode_batch(self, texts: pa.StringArray) -> Iterator[bytes]:
+        parts = pc.split_pattern(texts, " ")
+        words = parts.flatten().dictionary_encode()
+        known = pa.array(map(self.__getitem__, words.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
+        ids = known.take(words.indices)
+        places, data = np.frombuffer(ids.buffers()[1], np.int64).tolist(), memoryview(ids.buffers()[2] or b"")
+        at = 0
+        for text, count in zip(texts, pc.list_value_length(parts).to_pylist()):
+            text = text.as_py()
+            if text[:1] == " " or _BLANK_AFTER_SPACE.search(text):
+                yield self.encode(text)
+            else:  # the first word has no blank before it
+                yield self._marks(text.partition(" ")[0]) + data[places[at + 1] : places[at + count]]
+            at += count
+
 
 @lru_cache(maxsize=4)
 def shared_encoder(path: str) -> WordEncoder:
