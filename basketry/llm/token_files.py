@@ -24,7 +24,7 @@ from basketry.session import scratch_path
 
 #: Text per file, and tokens per wavelet matrix within it; they bound a task's memory.
 FILE_BYTES = 48_000_000
-BLOCK_TOKENS = 8_000_000
+BLOCK_TOKENS = 500_000
 #: Bits between two stored counts of set bits.
 RANK_BITS = 512
 BLOCK = (
@@ -47,7 +47,7 @@ class WaveletMatrix:
         digits = max(1, int(ids.max(initial=0)).bit_length())
         planes, ranks, zeros = [], [], []
         for digit in range(digits - 1, -1, -1):
-            bits = (ids >> digit & 1).astype(bool)
+            bits = (ids & ids.dtype.type(1 << digit)).astype(bool)
             packed = np.packbits(bits, bitorder="little")
             packed = np.pad(packed, (0, -len(packed) % (RANK_BITS // 8)))
             set_bits = np.bitwise_count(packed.view("<u8")).reshape(-1, RANK_BITS // 64).sum(axis=1, dtype=np.uint32)
@@ -153,8 +153,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
             return pa.RecordBatch.from_pylist([row], schema=arrow)
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = np.frombuffer(encoder.encode(text.as_py()), "<u4")
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode_all(batch["text"])):
+                ids = np.frombuffer(ids, "<u4")
                 doc_ids.append(doc_id)
                 tokens.append(np.concatenate([ids, end]).astype(narrow))
                 size += len(ids) + 1
@@ -177,7 +177,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """doc_id, start (ids of all documents before), n_tokens and ids_crc32 of every document in the files."""
     blocks = spark.read.parquet(path)
     before = Window.orderBy("first_id", "shard", "block").rowsBetween(Window.unboundedPreceding, -1)
-    # a row per block of millions of tokens
+    # a row per block of BLOCK_TOKENS
     offsets = blocks.select("shard", "block", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("offset"))
     id_type = dict(blocks.dtypes)["first_id"]
     schema = f"shard int, block int, doc_id {id_type}, start long, n_tokens long, ids_crc32 long"
