@@ -47,15 +47,17 @@ class WaveletMatrix:
         digits = max(1, int(ids.max(initial=0)).bit_length())
         planes, ranks, zeros = [], [], []
         for digit in range(digits - 1, -1, -1):
-            bits = (ids & ids.dtype.type(1 << digit)).astype(bool)
+            bits = (ids & ids.dtype.type(1 << digit)) != 0
             packed = np.packbits(bits, bitorder="little")
             packed = np.pad(packed, (0, -len(packed) % (RANK_BITS // 8)))
             set_bits = np.bitwise_count(packed.view("<u8")).reshape(-1, RANK_BITS // 64).sum(axis=1, dtype=np.uint32)
             planes.append(packed)
             ranks.append(np.concatenate([[0], np.cumsum(set_bits)]).astype("<u4"))
-            lower = ids[~bits]
-            zeros.append(len(lower))
-            ids = np.concatenate([lower, ids[bits]])
+            zeros.append(len(ids) - int(np.count_nonzero(bits)))
+            ordered = np.empty_like(ids)
+            np.compress(~bits, ids, out=ordered[: zeros[-1]])
+            np.compress(bits, ids, out=ordered[zeros[-1] :])
+            ids = ordered
         return cls(len(ids), planes, ranks, zeros)
 
     def _rank(self, level: int, place: int) -> int:
@@ -118,8 +120,8 @@ class WaveletMatrix:
         for digit, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros))):
             bits = np.unpackbits(plane, count=self.size, bitorder="little").view(bool)
             above = np.empty_like(values)
-            above[~bits] = values[:zeros]
-            above[bits] = values[zeros:] | values.dtype.type(1 << digit)
+            above[np.flatnonzero(~bits)] = values[:zeros]
+            above[np.flatnonzero(bits)] = values[zeros:] | values.dtype.type(1 << digit)
             values = above
         return values.astype("<u4")
 
