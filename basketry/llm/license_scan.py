@@ -71,8 +71,9 @@ def license_spans(
 
     ``docs`` has doc_id and text; other columns are not read.  Returns row_no
     (one per input row), doc_id, n_words, and for each occurrence label, exact,
-    start (its first word, from 0) and coverage.  A row without any occurrence
-    appears once with nulls there, also for null and empty texts.  Repeated
+    start (its first word, from 0) and coverage.  Every input row appears at least
+    once; rows with a null label only tell its number of words and how much of a
+    template it has by chance.  Null and empty texts have no words, and repeated
     rows are scanned each.  An exact occurrence has all its phrase's words in
     a row; a notice needs ``min_coverage`` of its word pairs.
     """

@@ -17,7 +17,7 @@ MAX_WORDS = 1_000_000
 #: End of the Latin letters that are single characters in every normal form.
 LATIN_END = 0x250
 #: Texts whose words are looked up together.
-BATCH_TEXTS = 10_000
+BATCH_TEXTS = 8_000
 #: A run of Latin letters with the blank before it, or a run of anything else.
 _RUNS = re.compile(r" ?[^\W\d_]+|(?: (?![^\W\d_])|[^ \w]|[\d_])+")
 #: Apostrophes may begin contractions, white space runs are split by what follows, other marks may combine.

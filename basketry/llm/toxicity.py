@@ -45,16 +45,19 @@ def learned_stems(texts: list[str], toxic: np.ndarray, min_texts: int = 5, min_s
     A stem needs ``min_texts`` toxic texts and ``min_share`` of toxic among
     equally many texts of both kinds.
     """
-    stems = [{w[:k] for w in set(_WORD.findall(t.lower())) for k in STEM_CHARS if len(w) >= k} for t, y in zip(texts, toxic) if y]
-    counts = Counter(chain.from_iterable(stems))
+
+    def stems(text: str) -> set[str]:
+        return {w[:k] for w in set(_WORD.findall(text.lower())) for k in STEM_CHARS if len(w) >= k}
+
+    counts = Counter(s for t, y in zip(texts, toxic) if y for s in stems(t))
     common = {s for s, n in counts.items() if n >= min_texts}
     clean: Counter[str] = Counter()
     for text, y in zip(texts, toxic):
         if not y:
-            clean.update({w[:k] for w in set(_WORD.findall(text.lower())) for k in STEM_CHARS} & common)
+            clean.update(stems(text) & common)
     ratio = max(1, toxic.sum()) / max(1, (~toxic).sum())
     sure = {s for s in common if counts[s] >= min_share * (counts[s] + clean[s] * ratio + 1)}
-    left, chosen = [s & sure for s in stems], []
+    left, chosen = [stems(t) & sure for t, y in zip(texts, toxic) if y], []
     while len(chosen) < MAX_STEMS and (gain := Counter(chain.from_iterable(left))):
         best, texts_hit = min(gain.items(), key=lambda x: (-x[1], len(x[0]), x[0]))
         if texts_hit < min_texts:
