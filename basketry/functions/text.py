@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 # A finite decimal number as typed in a sheet: optional sign, ASCII digits,
 # an optional fraction and an optional exponent.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # A whole number, possibly written with a zero fraction (``3`` or ``3.0``).
-WHOLE_TEXT = r"^[+-]?[0-9]+(\.0+)?$"
+WHOLE_TEXT = r"^[+-]?[0-9]+(\.0+)?\z"
 # Stock codes of services and fees begin with an ASCII letter.
 SERVICE_CODE = r"^[A-Za-z]"
 

@@ -137,7 +137,7 @@ def describe_clusters(
             "_text",
             F.concat(
                 F.col("feature"), F.lit(": "), F.col("trend"), F.lit(" "), F.col("intensity"), F.lit(" ("),
-                F.coalesce(percent_text(F.col("pct"), 1), F.lit("n/a")), F.lit(")"),
+                F.coalesce(F.concat(F.format_string("%.1f", F.bround("pct", 1)), F.lit(")%")), F.lit("n/a)")),
             ),
         )
         .withColumn("_order", _feature_order(cols)[F.col("feature")])

@@ -59,8 +59,8 @@ def validate_uploads(up: DataFrame) -> DataFrame:
 
 
 def _whole(c):
-    d = decimal_or_null(c)
-    return F.when(d == F.floor(d), d.cast("long"))
+    d = F.trim(F.col(c)).try_cast("decimal(38,10)")  # exact, unlike a double, for long ids
+    return F.when(is_decimal_text(c) & (d == F.floor(d)), d.try_cast("long"))
 
 
 def typed_upload_rows(up: DataFrame, report: DataFrame | None = None) -> DataFrame:
@@ -81,5 +81,5 @@ def typed_upload_rows(up: DataFrame, report: DataFrame | None = None) -> DataFra
         decimal_or_null("frequency").alias("frequency"),
         _whole("unique_categories").alias("unique_categories"),
         F.try_to_timestamp(ts_text, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz").alias("purchase_ts"),
-        _whole("loyalty_program").cast("int").alias("loyalty_program"),
+        _whole("loyalty_program").try_cast("int").alias("loyalty_program"),
     )

@@ -134,10 +134,9 @@ def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         ).alias("_p")
     ).select("_p.column_name", "_p.v")
     return (
-        pairs.filter(F.col("v").isNotNull())
-        .distinct()
+        pairs.distinct()
         .groupBy("column_name")
-        .agg(F.count(F.lit(1)).alias("distinct_values"))
+        .agg(F.count("v").alias("distinct_values"))  # a column of nulls has a row with 0
     )
 
 

@@ -1,24 +1,24 @@
-"""Read the input tables with their declared schemas."""
+"""Read the input tables with their declared types."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketry.schemas import TABLES
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` with its declared schema.
+    """Read ``<data_dir>/<name>.parquet`` with the file's own columns.
 
-    The schema is given, not inferred, so a file with a drifted type fails
-    at read time instead of producing silently different numbers.
+    Columns of the declared schema get its types; text that is no number there
+    fails.  Columns that the file lacks stay absent, so that jobs can name what
+    they miss, and others pass through.
     """
-    path = f"{data_dir.rstrip('/')}/{name}.parquet"
-    schema = TABLES.get(name)
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    table = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    declared = {f.name: f.dataType for f in TABLES.get(name, [])}
+    changed = {f.name for f in table.schema if declared.get(f.name, f.dataType) != f.dataType}
+    return table.select(*[F.col(c).cast(declared[c]).alias(c) if c in changed else F.col(c) for c in table.columns])
 
 
 def invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
