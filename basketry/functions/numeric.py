@@ -16,11 +16,6 @@ def is_finite(c: Column | str) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
-def safe_ratio(num: Column, den: Column) -> Column:
-    """num / den, or null when den is 0 or null (ANSI mode would raise)."""
-    return F.try_divide(num, den)
-
-
 def equal_width_bin(value: Column | str, lo: Column, hi: Column, bins: int) -> Column:
     """Bin 1..bins of ``value`` over [lo, hi]; the maximum lands in the last bin,
     a constant axis gives bin 1."""

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 # A finite decimal number as typed in a sheet: optional sign, ASCII digits,
 # an optional fraction and an optional exponent.
 DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
-# A whole number, possibly written with a zero fraction (``3`` or ``3.0``).
-WHOLE_TEXT = r"^[+-]?[0-9]+(\.0+)?\z"
 # Stock codes of services and fees begin with an ASCII letter.
 SERVICE_CODE = r"^[A-Za-z]"
 
@@ -46,9 +44,3 @@ def is_decimal_text(c: Column | str) -> Column:
 def decimal_or_null(c: Column | str) -> Column:
     t = F.trim(col(c))
     return F.when(is_decimal_text(t), t.try_cast("double"))
-
-
-def whole_or_null(c: Column | str) -> Column:
-    """A long from text such as ``3`` or ``3.0``; a fraction or junk gives null."""
-    t = F.trim(col(c))
-    return F.when(t.rlike(WHOLE_TEXT), F.regexp_replace(t, r"\.0+$", "").try_cast("long"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from basketry.functions.dates import ntz_literal, whole_days
 from basketry.operators.ordering import exact_quantiles
 from basketry.operators.single_row import with_single_row
+from basketry.session import cut_lineage
 
 DEFAULT_AS_OF = "2011-12-10 00:00:00"
 RFM_MEASURES = ["recency", "frequency", "monetary"]
@@ -97,7 +98,8 @@ def trim_outliers(rfm_rows: DataFrame, q: float = 0.95, cols=("frequency", "mone
     Limits come from the untrimmed rows.  They are one row, so joining them
     to every customer is a broadcast of a single row.
     """
-    rows = rfm_rows.filter(F.col("monetary").isNotNull())
+    # one row per customer, written once: limits, scaling and clustering all read it
+    rows = cut_lineage(rfm_rows.filter(F.col("monetary").isNotNull()))
     limits = trim_limits(rows, q, cols)
     keep = None
     for c in cols:

@@ -53,11 +53,6 @@ def with_position(df: DataFrame, order: Sequence[Column | str], name: str = "pos
     return tagged.withColumn(name, start + F.col("_local")).drop("_part", "_local")
 
 
-def dense_ids(df: DataFrame, order: Sequence[Column | str], name: str = "rank") -> DataFrame:
-    """Number rows 0, 1, 2, ... in ``order`` (distinct rows, unique order keys)."""
-    return with_position(df, order, name)
-
-
 def exact_quantiles(
     df: DataFrame,
     groups: Sequence[str],

@@ -14,6 +14,7 @@ from basketry.operators import evaluation, features, profiles
 from basketry.operators.clustering import kmeans as km
 from basketry.plans import sales_jobs
 from basketry.schemas import FEATURES
+from basketry.session import cut_lineage
 from basketry.sources.tables import customer_features, feature_uploads
 
 Z = [f"z_{c}" for c in FEATURES]
@@ -118,8 +119,10 @@ def rfm_segments_auto_k(
         model = km.fit_kmeans(points, ["pc1", "pc2"], k, seed)
         labelled = km.assign(labelled, ["pc1", "pc2"], model, f"k{k}")
         names.append(f"k{k}")
-    labelled = labelled.persist()
-    scores = evaluation.silhouettes(labelled, "customer_id", ["pc1", "pc2"], names)
+    # customer ids are text, so the rows are numbered for the scores
+    labelled = cut_lineage(labelled.withColumn("row_no", F.monotonically_increasing_id()))
+    points.unpersist()
+    scores = evaluation.silhouettes(labelled, "row_no", ["pc1", "pc2"], names)
     sweep = scores.select(
         F.regexp_extract("label", r"(\d+)", 1).cast("int").alias("k"), F.coalesce("silhouette", F.lit(0.0)).alias("silhouette")
     )

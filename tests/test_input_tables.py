@@ -70,3 +70,14 @@ def test_cluster_summary_text(spark):
     assert {r.cluster: r.summary for r in out.collect()} == {
         0: "total_spend: below strongly (75.0)%", 1: "total_spend: below slightly (0.0)%",
     }
+
+
+def test_trimming_reads_the_customers_once(spark, sf_small):
+    trimmed = sales_jobs.trim_outliers(spark, sf_small)
+    assert "invoice_lines" not in trimmed._jdf.queryExecution().toString()
+
+
+def test_number_of_segments_with_text_ids(spark, sf_small):
+    out = segment_jobs.rfm_segments_auto_k(spark, sf_small, ks=(2, 3))
+    assert out.select("k_chosen").distinct().count() == 1
+    assert dict(out.dtypes)["customer_id"] == "string"
