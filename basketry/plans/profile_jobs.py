@@ -7,7 +7,6 @@ finite features, joined with the rule-assigned segment labels.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from basketry.operators import evaluation, profiles
 from basketry.operators.features import keep_complete, standardize
