@@ -41,6 +41,19 @@ def assign(df: DataFrame, cols: Sequence[str], model, label: str = "cluster") ->
     return model.transform(_vectors(df, cols)).withColumn(label, F.col("_pred").cast("int")).drop("_vec", "_pred")
 
 
+def with_nearest(df: DataFrame, cols: Sequence[str], means: DataFrame) -> DataFrame:
+    """``df`` with the columns of the nearest row of ``means`` (its ``centre`` follows ``cols``).
+
+    ``means`` has one row per cluster of a k-means model, so it is read and compared as constants.
+    """
+    others = [c for c in means.columns if c != "centre"]
+    options = []
+    for row in means.orderBy("cluster").collect():
+        apart = sum((F.col(c) - F.lit(at)) ** 2 for c, at in zip(cols, row["centre"]))
+        options.append(F.struct(apart.alias("apart"), *[F.lit(row[c]).alias(c) for c in others]))
+    return df.withColumn("_near", F.array_min(F.array(*options))).select("*", *[F.col(f"_near.{c}") for c in others]).drop("_near")
+
+
 def kmeans(
     df: DataFrame, cols: Sequence[str], k: int = 3, seed: int = 42, n_init: int = 1, label: str = "cluster"
 ) -> tuple[DataFrame, object]:

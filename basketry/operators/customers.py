@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.dates import ntz_literal, whole_days
 from basketry.operators.ordering import exact_quantiles
+from basketry.operators.returns import clean_sales
 from basketry.operators.single_row import with_single_row
 from basketry.session import cut_lineage
 
@@ -26,6 +27,36 @@ def rfm(sales: DataFrame, as_of: str | _dt.datetime = DEFAULT_AS_OF) -> DataFram
     )
 
 
+def rfm_at_dates(base: DataFrame, dates: Sequence[str]) -> DataFrame:
+    """``as_of`` and RFM per customer at midnight of each date, from the lines before it.
+
+    Each date gets its own copy of the lines and its own customer and line ids, so
+    that one run of return matching serves all dates without mixing them.
+    """
+    nights = F.array(*[ntz_literal(f"{d} 00:00:00") for d in dates])
+    copies = base.select("*", F.posexplode(nights).alias("_date", "_night")).filter(F.col("invoice_ts") < F.col("_night"))
+    apart = copies.withColumn("customer_id", F.concat_ws(":", "_date", "customer_id")).withColumn(
+        "line_id", F.col("line_id") * len(dates) + F.col("_date")
+    )
+    sales = clean_sales(apart.select(*base.columns)).withColumn("_date", F.pmod("line_id", F.lit(len(dates))))
+    return (
+        sales.groupBy("_date", "customer_id")
+        .agg(
+            F.max("invoice_ts").alias("_last"),
+            F.count_distinct("invoice_no").alias("frequency"),
+            F.sum("net_amount").cast("decimal(38,4)").alias("monetary"),
+        )
+        .withColumn("_night", nights[F.col("_date").cast("int")])
+        .select(
+            F.col("_night").cast("date").alias("as_of"),
+            F.regexp_replace("customer_id", "^[0-9]+:", "").alias("customer_id"),
+            whole_days("_last", "_night").alias("recency"),
+            "frequency",
+            "monetary",
+        )
+    )
+
+
 def rfm_by_lines(tx: DataFrame, as_of: str | _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Recency, line count and gross revenue from purchase lines, with no
     deduplication or return matching."""

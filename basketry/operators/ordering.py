@@ -9,10 +9,13 @@ offsets, so that every row learns its global position in parallel.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.session import cut_lineage
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
 
@@ -26,8 +29,6 @@ def with_position(df: DataFrame, order: Sequence[Column | str], name: str = "pos
 
     Ties get distinct, arbitrary positions.
     """
-    from basketry.session import cut_lineage
-
     order = [F.col(c) if isinstance(c, str) else c for c in order]
     ranged = df.repartitionByRange(_partitions(df), *order).sortWithinPartitions(*order)
     # Range boundaries come from a sample seeded by the RDD id, so two
@@ -39,18 +40,18 @@ def with_position(df: DataFrame, order: Sequence[Column | str], name: str = "pos
             "_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), _LOCAL_BITS)
         )
     )
+    return tagged.withColumn(name, _rows_before(tagged, F.lit(1)) + F.col("_local")).drop("_part", "_local")
+
+
+def _rows_before(tagged: DataFrame, weight: Column) -> Column:
+    """Total ``weight`` in the partitions before a row's own (``_part``)."""
     # one row per partition: small and bounded by the partition count
-    counts = sorted(tagged.groupBy("_part").count().collect())
-    offsets, running = {}, 0
-    for part, cnt in counts:
-        offsets[int(part)] = running
-        running += int(cnt)
-    if offsets:
-        offset_map = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o).cast("long"))])
-        start = F.coalesce(offset_map[F.col("_part")], F.lit(0).cast("long"))
-    else:
-        start = F.lit(0).cast("long")
-    return tagged.withColumn(name, start + F.col("_local")).drop("_part", "_local")
+    totals = sorted(tagged.groupBy("_part").agg(F.sum(weight)).collect())
+    offsets, running = [], 0
+    for part, total in totals:
+        offsets += [F.lit(part), F.lit(running).cast("long")]
+        running += int(total)
+    return F.create_map(*offsets)[F.col("_part")] if offsets else F.lit(0).cast("long")
 
 
 def exact_quantiles(
@@ -62,35 +63,30 @@ def exact_quantiles(
     """Exact quantiles of ``value`` per group, linear interpolation between
     order statistics (position q * (n - 1), 0-based); nulls are ignored.
 
-    Returns ``groups..., q, value``.  Rows are sorted once across the cluster;
-    only the two order statistics around each position are joined back.
+    Returns ``groups..., q, value``.  Equal values are counted before anything
+    is sorted, so a value that most rows share is one row, not one busy task.
     """
     groups = list(groups)
-    data = df.select(*groups, F.col(value).cast("double").alias("_v")).filter(
-        F.col("_v").isNotNull() & ~F.isnan("_v")
+    values = df.select(*groups, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    order = [*groups, "_v"]
+    counted = values.groupBy(*order).agg(F.count(F.lit(1)).alias("_c"))
+    # written once, since range boundaries could differ between two evaluations
+    placed = cut_lineage(counted.repartitionByRange(_partitions(df), *order).withColumn("_part", F.spark_partition_id()))
+    earlier = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    placed = placed.withColumn(
+        "_at", _rows_before(placed, F.col("_c")) + F.coalesce(F.sum("_c").over(earlier), F.lit(0))
     )
-    positioned = with_position(data, [*groups, "_v"], "_pos")
-    bounds = positioned.groupBy(*groups).agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"))
-    qarr = F.array(*[F.lit(float(q)) for q in qs])
     wanted = (
-        bounds.withColumn("q", F.explode(qarr))
-        .withColumn("_at", F.col("q") * (F.col("_n") - 1))
-        .withColumn("_lo", F.col("_start") + F.floor("_at").cast("long"))
-        .withColumn("_hi", F.col("_start") + F.ceil("_at").cast("long"))
-        .withColumn("_frac", F.col("_at") - F.floor("_at"))
-    )
-    probes = wanted.select(
-        *groups, "q", "_frac", F.explode(F.array(F.struct(F.lit(0).alias("side"), F.col("_lo").alias("_pos")),
-                                                  F.struct(F.lit(1).alias("side"), F.col("_hi").alias("_pos")))).alias("_p")
-    ).select(*groups, "q", "_frac", "_p.side", "_p._pos")
-    picked = probes.join(positioned.select("_pos", "_v"), "_pos")
-    out = picked.groupBy(*groups, "q").agg(
-        F.max(F.when(F.col("side") == 0, F.col("_v"))).alias("_lo_v"),
-        F.max(F.when(F.col("side") == 1, F.col("_v"))).alias("_hi_v"),
-        F.first("_frac").alias("_frac"),
-    )
-    return out.select(
-        *groups,
-        "q",
-        (F.col("_lo_v") + F.col("_frac") * (F.col("_hi_v") - F.col("_lo_v"))).alias("value"),
+        placed.groupBy(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)])
+        .agg(F.min("_at").alias("_start"), F.sum("_c").alias("_n"))
+        .withColumn("q", F.explode(F.array(*[F.lit(float(q)) for q in qs])))
+        .withColumn("_place", F.col("q") * (F.col("_n") - 1))
+        .withColumn("_low", F.col("_start") + F.floor("_place"))
+        .withColumn("_high", F.col("_start") + F.ceil("_place"))
     )
+    same = [F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(groups)]
+    holds = [(F.col(side) >= F.col("_at")) & (F.col(side) < F.col("_at") + F.col("_c")) for side in ("_low", "_high")]
+    found = placed.join(wanted, reduce(Column.__and__, same, holds[0] | holds[1]))
+    low, high = (F.max(F.when(held, F.col("_v"))) for held in holds)
+    share = F.first(F.col("_place") - F.floor("_place"))
+    return found.groupBy(*groups, "q").agg((low + share * (high - low)).alias("value"))

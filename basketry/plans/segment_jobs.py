@@ -6,6 +6,8 @@ written next to the labelled table with ``save_to``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,12 +16,14 @@ from basketry.operators import evaluation, features, profiles
 from basketry.operators.clustering import kmeans as km
 from basketry.plans import sales_jobs
 from basketry.schemas import FEATURES
-from basketry.session import cut_lineage
+from basketry.session import cut_lineage, scratch_path
 from basketry.sources.tables import customer_features, feature_uploads
 
 Z = [f"z_{c}" for c in FEATURES]
 RFM_Z = [f"z_{c}" for c in cust.RFM_MEASURES]
 LABELLED_COLUMNS = ["customer_id", *FEATURES, "cluster"]
+#: The first of each month of 2011 and the day after the last sale.
+HISTORY_DATES = [*[f"2011-{month:02}-01" for month in range(1, 13)], "2011-12-10"]
 
 
 def kept_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,6 +171,39 @@ def rfm_value_elbow(spark: SparkSession, data_dir: str, ks=range(1, 10), seed: i
     return spark.createDataFrame(curve, "k int, inertia double")
 
 
+def segment_history(
+    spark: SparkSession,
+    data_dir: str,
+    dates: Sequence[str] = HISTORY_DATES,
+    seed: int = 42,
+    save_to: str | None = None,
+    moves_to: str | None = None,
+) -> DataFrame:
+    """Every customer's value segment at each of ``dates``, and the one before.
+
+    Measures are those known at the date: later lines, returns among them, don't
+    count.  One clustering covers all dates, so a segment means the same at each.
+    """
+    rows = cut_lineage(
+        cust.rfm_at_dates(sales_jobs.base_lines(spark, data_dir), dates).filter(F.col("monetary").isNotNull())
+    )
+    points, _ = features.standardize(rows, cust.RFM_MEASURES)
+    labelled, _ = km.kmeans(points, RFM_Z, 3, seed)
+    labelled = cut_lineage(labelled.select("as_of", "customer_id", *cust.RFM_MEASURES, "cluster"))
+    named = labelled.join(profiles.name_segments(labelled, "monetary").select("cluster", "segment"), "cluster")
+    followed = F.create_map(*[F.lit(d).cast("date") for pair in zip(dates, dates[1:]) for d in pair])
+    before = named.select(followed[F.col("as_of")].alias("as_of"), "customer_id", F.col("segment").alias("previous_segment"))
+    out = named.drop("cluster").join(before, ["as_of", "customer_id"], "left").select(
+        "as_of", "customer_id", *cust.RFM_MEASURES, "segment", "previous_segment"
+    )
+    if save_to:
+        out.write.mode("overwrite").parquet(save_to)
+    if moves_to:
+        moves = out.groupBy("as_of", "previous_segment", "segment").agg(F.count(F.lit(1)).alias("customers"))
+        moves.write.mode("overwrite").parquet(moves_to)
+    return out
+
+
 def segment_revenue_profile(spark: SparkSession, data_dir: str, k: int = 3, seed: int = 42) -> DataFrame:
     """Revenue, orders and customers per value segment and country."""
     labels = value_labels(spark, data_dir, k, seed).select("customer_id", "segment")
@@ -210,6 +247,36 @@ def segment_uploads(spark: SparkSession, data_dir: str, k: int = 3, seed: int =
     return kmeans_per_group(rows, "upload_id", "row_no", "customer_id", FEATURES, k, seed)
 
 
+def score_uploads(
+    spark: SparkSession, data_dir: str, k: int = 3, seed: int = 42, model_to: str | None = None, save_to: str | None = None
+) -> DataFrame:
+    """Label uploaded customers with the segments of the customer feature table.
+
+    The segments are fitted once and saved (``scaling`` and ``means`` below
+    ``model_to``); every uploaded row is scored from the saved model alone, so
+    uploads don't influence each other.  Rows lacking a feature are left out.
+    """
+    model_to = model_to or scratch_path(spark, "segment-model")
+    rows, stats = features.standardize(kept_customers(spark, data_dir))
+    labelled, _ = km.kmeans(rows, Z, k, seed)
+    _save(stats, model_to, "scaling")
+    _save(
+        labelled.groupBy("cluster").agg(
+            F.array(*[F.avg(z) for z in Z]).alias("centre"), *[F.avg(c).alias(f"segment_{c}") for c in FEATURES]
+        ),
+        model_to,
+        "means",
+    )
+    uploaded = typed_upload_rows(spark, data_dir).dropna(subset=FEATURES)
+    scaled = features.apply_scaling(uploaded, spark.read.parquet(f"{model_to}/scaling"))
+    out = km.with_nearest(scaled, Z, spark.read.parquet(f"{model_to}/means")).select(
+        "upload_id", "row_no", "customer_id", "cluster", *[f"segment_{c}" for c in FEATURES]
+    )
+    if save_to:
+        out.write.mode("overwrite").parquet(save_to)
+    return out
+
+
 # --- questions ----------------------------------------------------------------
 
 

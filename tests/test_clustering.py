@@ -86,43 +86,65 @@ def test_connected_components(spark):
     assert got == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, 6: 6, 7: 7, 8: 7, 9: 7, 10: 7}
 
 
-@pytest.mark.parametrize("linkage,last", [("single", 3.0), ("average", 4.5), ("complete", 6.0), ("ward", 6.363961)])
-def test_merge_heights(linkage, last):
-    tree = hc.merge_tree(np.array([[0.0], [1.0], [4.0], [6.0]]), np.ones(4), linkage)
-    assert list(tree[:2, 2]) == [1.0, 2.0]
-    assert tree[2, 2] == pytest.approx(last, abs=1e-6)
-    assert tree[-1, 3] == 4
-
-
-def _brute_heights(x, method):
+def _ward_by_steps(x, k=1):
+    """Heights of merging the nearest two clusters at a time, and the k clusters left."""
     clusters = [[i] for i in range(len(x))]
     heights = []
-    while len(clusters) > 1:
-        best = None
-        for i in range(len(clusters)):
-            for j in range(i + 1, len(clusters)):
-                a, b = x[clusters[i]], x[clusters[j]]
-                if method == "ward":
-                    na, nb = len(a), len(b)
-                    dist = np.sqrt(2 * na * nb / (na + nb)) * np.linalg.norm(a.mean(0) - b.mean(0))
-                else:
-                    pair = np.linalg.norm(a[:, None] - b[None], axis=-1)
-                    dist = {"single": pair.min(), "complete": pair.max(), "average": pair.mean()}[method]
-                if best is None or dist < best[0]:
-                    best = (dist, i, j)
-        dist, i, j = best
-        heights.append(dist)
-        clusters[i] = clusters[i] + clusters[j]
-        del clusters[j]
-    return np.array(heights)
-
-
-@pytest.mark.parametrize("linkage", hc.LINKAGES)
-def test_merge_tree_matches_brute_force(linkage):
-    x = np.random.default_rng(3).normal(size=(40, 3))
-    tree = hc.merge_tree(x, np.ones(len(x)), linkage)
-    assert np.allclose(np.sort(tree[:, 2]), _brute_heights(x, linkage))
-    assert (np.diff(tree[:, 2]) >= -1e-12).all()
+    while len(clusters) > k:
+        size = np.array([len(c) for c in clusters])
+        mean = np.array([x[c].mean(0) for c in clusters])
+        apart = np.sqrt(2 * np.outer(size, size) / np.add.outer(size, size)) * np.linalg.norm(mean[:, None] - mean, axis=-1)
+        apart[np.tril_indices(len(size))] = np.inf
+        i, j = np.unravel_index(apart.argmin(), apart.shape)
+        heights.append(apart[i, j])
+        clusters[i] += clusters.pop(j)
+    return heights, sorted((sorted(c) for c in clusters), key=min)
+
+
+def _assert_tree(tree, x):
+    """Every node holds the leaves below it, at the Ward height of its two children."""
+    m = len(x)
+    below = {i: [i] for i in range(m)}
+    for step, left, right, height, size in tree[["step", "left_id", "right_id", "height", "size"]].itertuples(index=False):
+        a, b = below.pop(left), below.pop(right)
+        apart = np.linalg.norm(x[a].mean(0) - x[b].mean(0)) * np.sqrt(2 * len(a) * len(b) / (len(a) + len(b)))
+        assert left < right and height == pytest.approx(apart, abs=1e-9) and size == len(a) + len(b)
+        below[m + step] = a + b
+    assert len(below) == 1
+
+
+def test_ward_tree_with_copies_and_ties(spark):
+    rng = np.random.default_rng(3)
+    x = np.concatenate([rng.normal(size=(40, 2)), np.ones((15, 2)), [[i, 9.0] for i in range(20)], np.zeros((2, 2))])
+    rows = spark.createDataFrame([(i * 7, *map(float, p)) for i, p in enumerate(x)], "id long, a double, b double")
+    tree = hc.linkage_table(rows, "id", ["a", "b"]).orderBy("step").toPandas()
+    assert list(tree["step"]) == list(range(len(x) - 1)) and tree["height"].is_monotonic_increasing
+    _assert_tree(tree, x)
+    top = hc.dendrogram_levels(spark.createDataFrame(tree)).toPandas()
+    root = top[top["depth"] == 0]
+    assert root["size"].item() == len(x) and root["parent_id"].isna().all()
+    for node in top[(top["depth"] < 3) & (top["size"] > 1)].itertuples():
+        children = top[top["parent_id"] == node.node_id]
+        assert len(children) == 2 and children["size"].sum() == node.size and (children["height"] <= node.height).all()
+    assert (top["collapsed"] == ((top["depth"] == 3) & (top["size"] > 1))).all()
+
+
+def test_ward_tree_equals_merging_by_steps(spark):
+    x = np.random.default_rng(4).normal(size=(90, 3))
+    rows = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(x)], "id long, a double, b double, c double")
+    tree = hc.linkage_table(rows, "id", ["a", "b", "c"]).orderBy("step").toPandas()
+    assert np.allclose(tree["height"], _ward_by_steps(x)[0])
+    cuts = hc.agglomerative(rows, "id", ["a", "b", "c"], [1, 2, 5]).orderBy("id").toPandas()
+    for k in (1, 2, 5):
+        for label, members in enumerate(_ward_by_steps(x, k)[1]):
+            assert list(cuts.index[cuts[f"k{k}"] == label]) == members
+
+
+@pytest.mark.parametrize("count", [0, 1, 2])
+def test_ward_tree_of_few_rows(spark, count):
+    rows = spark.createDataFrame([(i, 1.0) for i in range(count)], "id long, a double")
+    assert hc.linkage_table(rows, "id", ["a"]).count() == max(count - 1, 0)
+    assert [r["k3"] for r in hc.agglomerative(rows, "id", ["a"], [3]).collect()] == [0] * count
 
 
 def _nearest_own_mean(pdf, cols, label="cluster"):
@@ -164,16 +186,13 @@ def test_side_by_side_fits_match_single_fits(spark, sf_small):
         assert np.allclose(many["covariances"], one["covariances"], atol=1e-8)
 
 
-def test_hierarchical_matches_exact_ward_cut(spark, sf_small):
-    out = cluster_jobs.segment_customers_hierarchical(spark, sf_small).toPandas().sort_values("customer_id")
+def test_hierarchical_segments_match_merging_by_steps(spark, sf_small, tmp_path):
+    out = cluster_jobs.segment_customers_hierarchical(spark, sf_small, save_to=str(tmp_path / "labelled"))
+    labels = out.orderBy("customer_id").toPandas()["cluster"]
     rows = cluster_jobs.standardized_kept(spark, sf_small).orderBy("customer_id").toPandas()
-    tree = hc.merge_tree(rows[Z].to_numpy(float), np.ones(len(rows)), "ward")
-    comp = hc.cut_tree(tree, len(rows), 3)
-    firsts = {}
-    for cid, c in zip(rows["customer_id"], comp):
-        firsts.setdefault(c, cid)
-    order = {c: i for i, c in enumerate(sorted(firsts, key=firsts.get))}
-    assert list(out["cluster"]) == [order[c] for c in comp]
+    for label, members in enumerate(_ward_by_steps(rows[Z].to_numpy(float), 3)[1]):
+        assert list(labels.index[labels == label]) == members
+    assert spark.read.parquet(str(tmp_path / "labelled")).count() == len(rows)
 
 
 def test_elbow_inertia_falls(spark, sf_small):
