@@ -20,7 +20,17 @@ def ntz_literal(value: str | _dt.datetime) -> Column:
 def epoch_micros(ts: Column | str) -> Column:
     """Microseconds since 1970-01-01 00:00 as written, with no zone shift."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_diff("MICROSECOND", F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz"), ts)
+    return F.timestamp_diff("MICROSECOND", ntz_literal("1970-01-01 00:00:00"), ts)
+
+
+def hour_start(ts: Column | str) -> Column:
+    """The full hour at or before ``ts`` as written.
+
+    ``date_trunc`` goes through the session's time zone, which lacks an hour each spring.
+    """
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    past = F.make_dt_interval(mins=F.extract(F.lit("MINUTE"), ts), secs=F.extract(F.lit("SECOND"), ts))
+    return ts - past
 
 
 def elapsed_days(start: Column | str, end: Column | str) -> Column:

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.functions.dates import hour_start
 from basketry.streaming.source import invoice_stream, run_available
 from basketry.streaming.versioned import read_latest, read_versions, write_version
 
@@ -24,7 +25,7 @@ def _batch(batch: DataFrame, batch_id: int, state_dir: str, lateness: dt.timedel
     used = batch.filter(
         F.col("customer_id").isNotNull() & F.col("description").isNotNull() & (F.col("quantity") > 0)
     )
-    pairs = used.select(F.date_trunc("hour", "invoice_ts").cast("timestamp_ntz").alias("window_start"), "invoice_no").distinct()
+    pairs = used.select(hour_start("invoice_ts").alias("window_start"), "invoice_no").distinct()
     old_pairs = read_versions(spark, pairs_dir, before=batch_id)
     if old_pairs is not None:
         horizon = old_pairs.agg(F.max("window_start")).first()[0]
