@@ -10,6 +10,7 @@ from basketry.operators.clustering import dbscan as db
 from basketry.operators.clustering import gmm
 from basketry.operators.clustering import hierarchical as hc
 from basketry.operators.clustering import kmeans as km
+from basketry.operators.clustering import spectral as sp
 from basketry.operators.clustering.components import connected_components
 from basketry.plans import cluster_jobs, segment_jobs
 
@@ -213,6 +214,31 @@ def test_kmeans_recovers_planted_blobs(spark):
     assert len(set(lab)) == 3
 
 
+def test_spectral_vectors_equal_a_dense_solution(spark):
+    x = np.random.default_rng(6).normal(size=(400, 2)) * [2.0, 1.0]
+    df = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(x)], "id long, a double, b double")
+    near = np.exp(-((x[:, None] - x) ** 2).sum(-1))
+    root = np.sqrt(near.sum(axis=0))
+    exact = np.linalg.eigh(near / np.outer(root, root))[1][:, -3:]
+    found = sp.leading_vectors(df, "id", ["a", "b"], 3).orderBy("_id").toPandas().drop(columns="_id").to_numpy()
+    assert np.allclose(found @ found.T, exact @ exact.T, atol=1e-4)
+
+
+def test_spectral_finds_a_small_dense_group(spark):
+    rng = np.random.default_rng(8)
+    x = np.vstack([rng.normal(0, 0.4, (2000, 2)), rng.normal(8, 0.4, (2000, 2)), rng.normal([0, 8], 0.1, (4, 2))])
+    df = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(x)], "id long, a double, b double")
+    labels = sp.spectral(df, "id", ["a", "b"], 3).orderBy("id").toPandas()["cluster"].to_numpy()
+    groups = [set(labels[:2000]), set(labels[2000:4000]), set(labels[4000:])]
+    assert all(len(g) == 1 for g in groups) and len(set.union(*groups)) == 3
+
+
+@pytest.mark.parametrize("count", [1, 2])
+def test_spectral_of_few_rows(spark, count):
+    rows = spark.createDataFrame([(i, 5.0 * i) for i in range(count)], "id long, a double")
+    assert sp.spectral(rows, "id", ["a"], 3).count() == count
+
+
 def test_dbscan_sweep_matches_runs_one_by_one(spark):
     rng = np.random.default_rng(11)
     x = np.vstack([rng.normal(0, 0.25, (60, 2)), rng.normal(2, 0.4, (40, 2)), rng.uniform(-2, 4, (25, 2)), [[7.0, 7.0]] * 4, [[12.0, 0.0]]])
