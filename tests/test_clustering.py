@@ -141,6 +141,42 @@ def test_ward_tree_equals_merging_by_steps(spark):
             assert list(cuts.index[cuts[f"k{k}"] == label]) == members
 
 
+def _linkage_by_steps(x, linkage, k=1):
+    """As ``_ward_by_steps``, by the distances between members."""
+    apart = np.linalg.norm(x[:, None] - x, axis=-1)
+    fold = {"single": np.min, "complete": np.max, "average": np.mean}[linkage]
+    clusters, heights = [[i] for i in range(len(x))], []
+    while len(clusters) > k:
+        pairs = [(fold(apart[np.ix_(a, b)]), i, j) for j, b in enumerate(clusters) for i, a in enumerate(clusters[:j])]
+        height, i, j = min(pairs)
+        heights.append(height)
+        clusters[i] += clusters.pop(j)
+    return heights, sorted((sorted(c) for c in clusters), key=min)
+
+
+@pytest.mark.parametrize("linkage", ["single", "complete", "average"])
+def test_other_linkages_equal_merging_by_steps(spark, monkeypatch, linkage):
+    # small limits, so that groups, rounds and several slices of links all occur
+    for name, limit in (("TREE_ROWS", 20), ("TREE_LINKS", 40), ("MATRIX_CLUSTERS", 12)):
+        monkeypatch.setattr(hc, name, limit)
+    x = np.random.default_rng(4).normal(size=(50, 2))
+    x = np.concatenate([x, x[:4], x[:2]])
+    rows = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(x)], "id long, a double, b double")
+    tree = hc.linkage_table(rows, "id", ["a", "b"], linkage).orderBy("step").toPandas()
+    assert np.allclose(tree["height"], _linkage_by_steps(x, linkage)[0])
+    below = {i: [i] for i in range(len(x))}
+    fold = {"single": np.min, "complete": np.max, "average": np.mean}[linkage]
+    for step, left, right, height, size in tree[["step", "left_id", "right_id", "height", "size"]].itertuples(index=False):
+        a, b = below.pop(left), below.pop(right)
+        assert left < right and size == len(a) + len(b)
+        assert height == pytest.approx(fold(np.linalg.norm(x[a][:, None] - x[b], axis=-1)), abs=1e-9)
+        below[len(x) + step] = a + b
+    cuts = hc.agglomerative(rows, "id", ["a", "b"], [2, 5], linkage).orderBy("id").toPandas()
+    for k in (2, 5):
+        for label, members in enumerate(_linkage_by_steps(x, linkage, k)[1]):
+            assert list(cuts.index[cuts[f"k{k}"] == label]) == members
+
+
 @pytest.mark.parametrize("count", [0, 1, 2])
 def test_ward_tree_of_few_rows(spark, count):
     rows = spark.createDataFrame([(i, 1.0) for i in range(count)], "id long, a double")
