@@ -160,6 +160,18 @@ def close_links(codes: DataFrame, max_bits: int) -> DataFrame:
     return gathered.select("codes").mapInPandas(search, "src long, dst long").distinct()
 
 
+def _grouped(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
+    """doc_id, code, root (a fingerprint that stands for the group) and component_id of each row."""
+    marked = stored(docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("code")), "fingerprints")
+    distinct = stored(marked.groupBy("code").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+    groups = linked_groups(stored(close_links(distinct, max_bits), "fingerprint-links"))
+    # smallest id over the group's fingerprints; most fingerprints have no links and keep their own
+    root = F.coalesce("root", "code")
+    rooted = distinct.join(groups.withColumnRenamed("node", "code"), "code", "left").select("code", "first_id", root.alias("root"))
+    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return marked.join(rooted.join(smallest, "root").select("code", "root", "component_id"), "code")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or through others.
 
@@ -169,28 +181,24 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
     empty texts have fingerprint zero and are linked like any other.  Repeated
     rows come back each; an empty table gives no rows.
     """
-    marked = stored(docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("code")), "fingerprints")
-    distinct = stored(marked.groupBy("code").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    groups = linked_groups(stored(close_links(distinct, max_bits), "fingerprint-links"))
-    # smallest id over the group's fingerprints; most fingerprints have no links and keep their own
-    root = F.coalesce("root", "code")
-    rooted = distinct.join(groups.withColumnRenamed("node", "code"), "code", "left").select("code", "first_id", root.alias("root"))
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return marked.join(rooted.join(smallest, "root").select("code", "component_id"), "code").select("doc_id", "code", "component_id")
+    return _grouped(docs, shingle, max_bits).select("doc_id", "code", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """One document of each group, the one with the smallest id, with all its columns.
 
-    Rows that repeat an id count as one document.  Rows without an id can't be
-    told apart and all stay.
+    Different texts that share an id, or have none, are told apart by their
+    fingerprints.  A row without an id stays only if no row of its group has one.
     """
-    groups = stored(near_duplicates(docs, shingle, max_bits), "near-duplicates")
-    kept = docs.join(groups.filter("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti")
-    if groups.filter("doc_id IS NOT NULL").groupBy("doc_id").count().filter("count > 1").isEmpty():
-        return kept.select(docs.columns)
-    named, unnamed = kept.filter("doc_id IS NOT NULL"), kept.filter("doc_id IS NULL")
-    return named.dropDuplicates(["doc_id"]).unionByName(unnamed).select(docs.columns)
+    groups = stored(_grouped(docs, shingle, max_bits), "near-duplicates")
+    if groups.groupBy("doc_id").count().filter("count > 1 OR doc_id IS NULL").isEmpty():
+        return docs.join(groups.filter("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "code")).alias("first")
+    kept = groups.groupBy("root").agg(first).select(F.col("first.doc_id").alias("kept_id"), F.col("first.code").alias("kept_code"))
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    marked = docs.select(row, F.col("doc_id").alias("own_id"), fingerprint(F.col("text"), shingle).alias("own_code"))
+    found = marked.join(kept, F.col("own_id").eqNullSafe(F.col("kept_id")) & (F.col("own_code") == F.col("kept_code")), "left_semi")
+    return found.dropDuplicates(["own_id", "own_code"]).select("row.*")
 
 
 def document_fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,7 +88,15 @@ def test_near_copies_leave_one_document(spark):
     docs = [(10 * i + k + 1, text + " end" * (k == 2), "en", "a") for i, text in enumerate(base) for k in range(3)]
     frame = spark.createDataFrame([*docs, docs[0], (None, base[0], "en", "a")], SCHEMA)
     linked = {d: [e for e, t, *_ in docs if (simhash(t) ^ simhash(text)).bit_count() <= 4] for d, text, *_ in docs}
-    assert sorted(r.doc_id or -1 for r in without_near_duplicates(frame).collect()) == [-1, *sorted({min(v) for v in linked.values()})]
+    assert sorted(r.doc_id or -1 for r in without_near_duplicates(frame).collect()) == sorted({min(v) for v in linked.values()})
+
+
+def test_different_texts_that_share_an_id_all_stay(spark):
+    rng = random.Random(9)
+    a, b, c, d = (prose(rng, 300) for _ in range(4))
+    docs = [(1, a, "en", "a"), (2, a, "en", "a"), (2, b, "en", "a"), (2, c, "en", "a"), (2, c, "en", "a"), (None, d, "en", "a"), (None, d, "en", "a")]
+    kept = without_near_duplicates(spark.createDataFrame(docs, SCHEMA)).collect()
+    assert sorted((r.doc_id or -1, r.text) for r in kept) == sorted([(1, a), (2, b), (2, c), (-1, d)])
 
 
 def test_edit_distance_is_the_smallest_over_all_parts():
