@@ -213,6 +213,14 @@ def test_gmm_is_a_fixed_point(spark, sf_small):
         assert (model["weights"] > 0).all()
 
 
+def test_mixtures_that_still_move_are_an_error(spark):
+    df = _points(spark, np.random.default_rng(2).normal(size=60))
+    with pytest.raises(RuntimeError, match="still moved"):
+        gmm.fit_gmm(df, ["x"], 2, max_iter=1)
+    with pytest.raises(RuntimeError, match="still moved"):
+        gmm.fit_many(df, ["x"], [(2, "full")], max_iter=1)
+
+
 def test_side_by_side_fits_match_single_fits(spark, sf_small):
     rows = cluster_jobs.standardized_kept(spark, sf_small).cache()
     specs = [(2, "full"), (3, "diag"), (3, "spherical")]
