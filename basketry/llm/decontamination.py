@@ -98,7 +98,8 @@ def _item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
         if chars > BLOCK_CHARS:
             yield block
             block, chars = [], 0
-    yield block
+    if block:
+        yield block
 
 
 def leaks(text: Column, benchmark: DataFrame, chars_per_edit: int = CHARS_PER_EDIT) -> Column:
@@ -117,7 +118,8 @@ def leaks(text: Column, benchmark: DataFrame, chars_per_edit: int = CHARS_PER_ED
 
         return found(text)
 
-    return reduce(lambda a, b: F.concat(a, b), map(search, _item_blocks(benchmark)))
+    found = [search(items) for items in _item_blocks(benchmark)]
+    return reduce(lambda a, b: F.concat(a, b), found) if found else F.array().cast(LEAK)
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

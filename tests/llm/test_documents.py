@@ -123,6 +123,14 @@ def test_leaks_are_found_through_edits_and_clean_texts_stay(spark, folder):
     assert {r.doc_id for r in without_leaks(read(f"{path}/documents.parquet"), read(f"{path}/benchmark.parquet")).collect()} == {2, 3}
 
 
+@pytest.mark.parametrize("items", [[], [(1, None), (2, " .")]])
+def test_a_benchmark_without_words_is_never_found(spark, folder, items):
+    path = folder([(1, "some text", "en", "a"), (2, None, "en", "a")], items=items)
+    assert document_leaks(spark, path).count() == 0
+    read = spark.read.parquet
+    assert without_leaks(read(f"{path}/documents.parquet"), read(f"{path}/benchmark.parquet")).count() == 2
+
+
 def test_classifiers_on_held_out_documents(spark, folder):
     rng = random.Random(6)
     docs, labels = [], []
