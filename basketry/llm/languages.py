@@ -40,8 +40,8 @@ FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in code
 UNDETERMINED = "und"
 
 #: Texts learned from, spread evenly over the languages.
-TRAINING_TEXTS = 6000
-PENALTY = 1e-3
+TRAINING_TEXTS = 4000
+PENALTY = 1e-4
 TOLERANCE = 1e-5
 
 #: Kinds of letters that are told apart: 26 from A to Z, 32 more of Latin-1, and one for all others; 0 is no letter.
@@ -190,12 +190,15 @@ def fit_languages(docs: DataFrame, usable: Column, texts: int = TRAINING_TEXTS)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = [row.tobytes() for some in in_slices(batch["text"]) for row in letter_pairs(some)]
+            pairs = [row.tobytes() for some in in_slices(batch["text"]) for row in letter_pairs(some).astype(np.float16)]
             yield pa.RecordBatch.from_arrays([batch["lang"], pa.array(pairs, pa.binary())], ["lang", "pairs"])
 
     rows = sorted((r["lang"], bytes(r["pairs"])) for r in sample.mapInArrow(measure, "lang string, pairs binary").toLocalIterator())
     label = np.array([lang for lang, _ in rows], object)
-    x = np.frombuffer(b"".join(pairs for _, pairs in rows), np.float32).reshape(len(rows), KINDS**2)
+    x = np.zeros((len(rows), KINDS**2), np.float32)
+    for place, (_, pairs) in enumerate(rows):
+        x[place] = np.frombuffer(pairs, np.float16)
+    del rows
     family = np.array([FAMILY_OF.get(lang, lang) for lang in label], object)
     families = Duels.fit(x, family)
     return LanguageModel(families, [Duels.fit(x[family == f], label[family == f]) for f in families.classes])
