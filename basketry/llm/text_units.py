@@ -12,12 +12,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Encoded words that are remembered, the first and so mostly frequent ones; bounds a task's memory.
-MAX_WORDS = 1_000_000
+#: Memory for encoded words, of which the first and so mostly frequent ones are kept, and what each takes beside its letters and ids.
+CACHE_BYTES = 120_000_000
+WORD_BYTES = 220
 #: End of the Latin letters that are single characters in every normal form.
 LATIN_END = 0x250
-#: Texts whose words are looked up together.
-BATCH_TEXTS = 8_000
+#: Bytes of texts whose words are looked up together; a longer text is looked up alone.
+BATCH_BYTES = 4_000_000
 #: A run of Latin letters with the blank before it, or a run of anything else.
 _RUNS = re.compile(r" ?[^\W\d_]+|(?: (?![^\W\d_])|[^ \w]|[\d_])+")
 #: Apostrophes may begin contractions, white space runs are split by what follows, other marks may combine.
@@ -37,6 +38,16 @@ def split_at_blanks(text: str) -> list[str]:
     return text.split(" ")
 
 
+def slices(texts: pa.StringArray, size: int) -> Iterator[pa.StringArray]:
+    """The texts in order, at most ``size`` bytes of them at once but for longer single texts."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+    first = 0
+    while first < len(texts):
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] + size)))
+        yield texts.slice(first, last - first)
+        first = last
+
+
 class WordEncoder(dict):
     """Token ids of whole texts as little-endian unsigned 32-bit bytes.
 
@@ -50,7 +61,7 @@ class WordEncoder(dict):
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._merge = self._tokenizer.model.tokenize
-        self._missed = 0
+        self._missed = self._held = 0
         self._marks = lru_cache(1 << 16)(self._ids)
         specials = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._special = re.compile("|".join(map(re.escape, specials)) or r"(?!)")
@@ -89,8 +100,10 @@ class WordEncoder(dict):
         else:
             runs = _RUNS.findall(" " + word)
             ids = b"".join(self._letter_ids(r) if r[-1].isalpha() else self._marks(r) for r in runs)
-        self._missed += 1
-        if len(self) < MAX_WORDS:
+        size = WORD_BYTES + len(word) + len(ids)
+        self._missed += size
+        if self._held + size <= CACHE_BYTES:
+            self._held += size
             self[word] = ids
         return ids
 
@@ -100,11 +113,11 @@ class WordEncoder(dict):
 
     def encode_all(self, texts: pa.StringArray) -> Iterator[bytes]:
         """Ids of each text, in order; each distinct word of a batch is looked up once."""
-        for begin in range(0, len(texts), BATCH_TEXTS):
-            if self._missed > 3 * MAX_WORDS:  # the texts have changed, so other words are frequent now
+        for some in slices(texts, BATCH_BYTES):
+            if self._missed > 3 * CACHE_BYTES:  # the texts have changed, so other words are frequent now
                 self.clear()
-                self._missed = 0
-            yield from self._encode_batch(texts.slice(begin, BATCH_TEXTS))
+                self._missed = self._held = 0
+            yield from self._encode_batch(some)
 
     def _encode_batch(self, texts: pa.StringArray) -> Iterator[bytes]:
         parts = pc.split_pattern(texts, " ")

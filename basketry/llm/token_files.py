@@ -174,12 +174,81 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     ordered.mapInArrow(build, schema).write.option("compression", "zstd").parquet(path)
 
 
+def block_offsets(blocks: DataFrame) -> DataFrame:
+    """shard, block and offset, the number of ids before the block in all files; summed per file first."""
+    files = blocks.groupBy("shard").agg(F.sum("tokens").alias("file_tokens"))
+    earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # a row per file
+    files = files.select("shard", F.coalesce(F.sum("file_tokens").over(earlier), F.lit(0)).alias("before"))
+    within = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    placed = blocks.select("shard", "block", F.coalesce(F.sum("tokens").over(within), F.lit(0)).alias("within"))
+    return placed.join(files, "shard").select("shard", "block", (F.col("before") + F.col("within")).alias("offset"))
+
+
+def stored_matrix(batch: pa.RecordBatch, row: int) -> WaveletMatrix:
+    """The matrix of one block as it was written, with its counts."""
+    planes = [np.frombuffer(p.as_buffer(), np.uint8) for p in batch["planes"][row]]
+    ranks = [np.frombuffer(r.as_buffer(), "<u4") for r in batch["ranks"][row]]
+    return WaveletMatrix(batch["tokens"][row].as_py(), planes, ranks, batch["zeros"][row].as_py())
+
+
+def token_places(spark: SparkSession, path: str, tokens: list[int]) -> DataFrame:
+    """token and place (from 0, over all files) of every occurrence of the given ids, found without unpacking the blocks."""
+    blocks = spark.read.parquet(path)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                matrix = stored_matrix(batch, row)
+                for token in set(tokens):
+                    places = matrix.places(token) if matrix.count(token) else []
+                    count = len(places)
+                    columns = [[batch["shard"][row].as_py()] * count, [batch["block"][row].as_py()] * count, [token] * count, places]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int32(), pa.int64(), pa.int64()))],
+                        names=["shard", "block", "token", "place"],
+                    )
+
+    found = blocks.select("shard", "block", "tokens", "planes", "ranks", "zeros").mapInArrow(search, "shard int, block int, token long, place long")
+    return found.join(block_offsets(blocks), ["shard", "block"]).select("token", (F.col("offset") + F.col("place")).alias("place"))
+
+
+def token_counts(spark: SparkSession, path: str, tokens: list[int]) -> DataFrame:
+    """token and n, how often each of the given ids occurs in all files (ids that never occur are absent)."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                matrix = stored_matrix(batch, row)
+                counts = {token: matrix.count(token) for token in tokens}
+                yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.int64()), pa.array(counts.values(), pa.int64())], ["token", "n"])
+
+    parts = spark.read.parquet(path).select("tokens", "planes", "ranks", "zeros").mapInArrow(count, "token long, n long")
+    return parts.groupBy("token").agg(F.sum("n").alias("n")).filter("n > 0")
+
+
+def tokens_at(spark: SparkSession, path: str, places: list[int]) -> DataFrame:
+    """place and token for the given places over all files; places beyond the last are absent."""
+    blocks = spark.read.parquet(path)
+    wanted = np.unique(np.array(places or [-1], np.int64))  # no block holds -1
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                matrix, offset = stored_matrix(batch, row), batch["offset"][row].as_py()
+                mine = wanted[np.searchsorted(wanted, offset) : np.searchsorted(wanted, offset + matrix.size)]
+                ids = [matrix.token(int(place) - offset) for place in mine]
+                yield pa.RecordBatch.from_arrays([pa.array(mine), pa.array(ids, pa.int64())], ["place", "token"])
+
+    # only blocks that hold one of the places are read
+    held = F.exists(F.array(*[F.lit(int(p)) for p in wanted]), lambda p: (p >= F.col("offset")) & (p < F.col("offset") + F.col("tokens")))
+    rows = blocks.join(block_offsets(blocks), ["shard", "block"]).filter(held)
+    return rows.select("offset", "tokens", "planes", "ranks", "zeros").mapInArrow(fetch, "place long, token long")
+
+
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """doc_id, start (ids of all documents before), n_tokens and ids_crc32 of every document in the files."""
     blocks = spark.read.parquet(path)
-    before = Window.orderBy("first_id", "shard", "block").rowsBetween(Window.unboundedPreceding, -1)
-    # a row per block of BLOCK_TOKENS
-    offsets = blocks.select("shard", "block", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("offset"))
+    offsets = block_offsets(blocks)
     id_type = dict(blocks.dtypes)["first_id"]
     schema = f"shard int, block int, doc_id {id_type}, start long, n_tokens long, ids_crc32 long"
 

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from basketry.llm import token_files
 from basketry.llm.packing import best_fit, document_sequences
 from basketry.llm.text_units import WordEncoder
 from basketry.llm.token_files import WaveletMatrix, document_token_files
@@ -74,6 +75,26 @@ def test_wavelet_matrix_answers_without_unpacking():
         assert matrix.places(token) == np.flatnonzero(values == token).tolist()
 
 
+def test_files_answer_lookups(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "FILE_BYTES", 4000)
+    monkeypatch.setattr(token_files, "BLOCK_TOKENS", 300)
+    tokenizer = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
+    docs = [(i, text * 9) for i, text in enumerate(odd_texts(300))]
+    path = str(tmp_path / "files")
+    frame = spark.createDataFrame(docs, "doc_id long, text string").repartition(3)
+    token_files.write_token_files(frame, path, tokenizer_path("byte_bpe_50k.json"), end_id=2)
+    every = np.concatenate([np.append(ids(tokenizer, text), 2) for _, text in docs]).astype(int)
+    assert spark.read.parquet(path).select("shard").distinct().count() > 2
+    wanted = [2, int(every[0]), int(every[-5]), 50_255]
+    places = token_files.token_places(spark, path, wanted).collect()
+    assert sorted((r.token, r.place) for r in places) == sorted((t, int(i)) for t in set(wanted) for i in np.flatnonzero(every == t))
+    counts = {r.token: r.n for r in token_files.token_counts(spark, path, wanted).collect()}
+    assert counts == {t: int((every == t).sum()) for t in wanted if t in every}
+    some = [0, 299, 300, 777, len(every) - 1, len(every), -1]
+    assert {r.place: r.token for r in token_files.tokens_at(spark, path, some).collect()} == {i: int(every[i]) for i in some[:5]}
+    assert token_files.tokens_at(spark, path, []).count() == 0
+
+
 def test_odd_rows(spark, odd):
     byte, word = (Tokenizer.from_file(tokenizer_path(n)) for n in ("byte_bpe_50k.json", "word_bpe_49k.json"))
     order = sorted(ODD, key=lambda r: (r[0] is not None, r[0] or 0))
