@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketry.operators import customers as cust
-from basketry.operators import evaluation, features, profiles
+from basketry.operators import embedding, evaluation, features, profiles
 from basketry.operators.clustering import kmeans as km
 from basketry.plans import sales_jobs
 from basketry.schemas import FEATURES
@@ -136,6 +136,28 @@ def rfm_segments_auto_k(
     return labelled.select("customer_id", "pc1", "pc2", F.col(f"k{best}").alias("cluster"), F.lit(best).alias("k_chosen"))
 
 
+def tsne_embedding(spark: SparkSession, data_dir: str, perplexity: float = 50, seed: int = 100) -> DataFrame:
+    """A map of the trimmed RFM customers, to see groups that no plane through the three measures shows.
+
+    Customers who buy alike lie close together; distances between far groups mean little.
+    """
+    points, _, _ = trimmed_rfm_points(spark, data_dir)
+    return embedding.embed(points, RFM_Z, perplexity, seed).select("customer_id", "axis_1", "axis_2")
+
+
+def rfm_tsne_segments(
+    spark: SparkSession, data_dir: str, k: int = 7, perplexity: float = 50, seed: int = 100, save_to: str | None = None
+) -> DataFrame:
+    """Segments of trimmed RFM customers by k-means on the map of ``tsne_embedding``."""
+    points, _, _ = trimmed_rfm_points(spark, data_dir)
+    # written once, so that every k-means pass sees the same places
+    placed = cut_lineage(embedding.embed(points, RFM_Z, perplexity, seed))
+    labelled, model = km.kmeans(placed, ["axis_1", "axis_2"], k, seed)
+    if save_to:
+        _save(km.centres_table(spark, model, ["axis_1", "axis_2"]), save_to, "centres")
+    return labelled.select("customer_id", "recency", "frequency", "monetary", "axis_1", "axis_2", "cluster")
+
+
 def value_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line-based RFM with standardized measures (customers with a price)."""
     rows = cust.rfm_by_lines(sales_jobs.invoice_lines(spark, data_dir)).filter(F.col("monetary").isNotNull())
