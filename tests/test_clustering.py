@@ -80,6 +80,17 @@ def test_dbscan_matches_brute_force(spark):
     assert got == _brute_dbscan(ids, x, 0.35, 4)
 
 
+@pytest.mark.parametrize("eps, min_samples", [(0.3, 4), (0.7, 12), (0.05, 1)])
+def test_dbscan_with_a_crowded_cell_matches_brute_force(spark, eps, min_samples):
+    rng = np.random.default_rng(8)
+    crowd, rim = rng.normal(size=(900, 4)) * 0.02, rng.normal(size=(500, 4))
+    x = np.vstack([crowd, rim, rim[:40], [[3, 3, 3, 3 + i * 0.29] for i in range(9)]])
+    ids = rng.permutation(len(x)) + 5
+    df = spark.createDataFrame([(int(i), *map(float, v)) for i, v in zip(ids, x)], "id long, a double, b double, c double, d double")
+    got = {r.id: r.cluster for r in db.dbscan(df, "id", ["a", "b", "c", "d"], eps, min_samples).collect()}
+    assert got == _brute_dbscan(ids, x, eps, min_samples)
+
+
 def test_connected_components(spark):
     v = spark.createDataFrame([(i,) for i in range(1, 11)], "v long")
     e = spark.createDataFrame([(1, 2), (2, 3), (5, 4), (7, 8), (8, 9), (9, 10)], "src long, dst long")
