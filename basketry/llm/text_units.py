@@ -13,12 +13,12 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Memory for encoded words, of which the first and so mostly frequent ones are kept, and what each takes beside its letters and ids.
-CACHE_BYTES = 120_000_000
+CACHE_BYTES = 200_000_000
 WORD_BYTES = 220
 #: End of the Latin letters that are single characters in every normal form.
 LATIN_END = 0x250
 #: Bytes of texts whose words are looked up together; a longer text is looked up alone.
-BATCH_BYTES = 4_000_000
+BATCH_BYTES = 16_000_000
 #: A run of Latin letters with the blank before it, or a run of anything else.
 _RUNS = re.compile(r" ?[^\W\d_]+|(?: (?![^\W\d_])|[^ \w]|[\d_])+")
 #: Apostrophes may begin contractions, white space runs are split by what follows, other marks may combine.
@@ -124,15 +124,16 @@ class WordEncoder(dict):
         words = parts.flatten().dictionary_encode()
         known = pa.array(map(self.__getitem__, words.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
         ids = known.take(words.indices)
-        places, data = np.frombuffer(ids.buffers()[1], np.int64).tolist(), memoryview(ids.buffers()[2] or b"")
-        at = 0
-        for text, count in zip(texts, pc.list_value_length(parts).to_pylist()):
+        places, data = np.frombuffer(ids.buffers()[1], np.int64), memoryview(ids.buffers()[2] or b"")
+        counts = pc.list_value_length(parts).to_numpy()
+        ends = np.cumsum(counts)
+        # the first word has no blank before it
+        for text, begin, end in zip(texts, places[ends - counts + 1].tolist(), places[ends].tolist()):
             text = text.as_py()
             if text[:1] == " " or _BLANK_AFTER_SPACE.search(text):
                 yield self.encode(text)
-            else:  # the first word has no blank before it
-                yield self._marks(text.partition(" ")[0]) + data[places[at + 1] : places[at + count]]
-            at += count
+            else:
+                yield self._marks(text.partition(" ")[0]) + data[begin:end]
 
 
 @lru_cache(maxsize=4)
