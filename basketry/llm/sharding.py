@@ -61,10 +61,12 @@ def stratified_shards(docs: DataFrame, shards: int, seed: int = 42) -> DataFrame
         F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("stratum"),
         (F.octet_length(text) + 8).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"),
-        F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1).alias("shuffle"),
+        F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", text), 1).alias("shuffle"),
     ).withColumn("slice", F.floor(F.col("shuffle") / 2.0**63 * slices))
     ranked = with_position(rows, ["stratum"], "slice", ["shuffle", "doc_id", "text_crc32"])
-    fraction = (F.col("position") + 0.5) / F.col("group_rows")
+    # each source begins at a place of its own, or all sources of a single row would meet in the middle
+    begin = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "stratum"), 1) / 2.0**63
+    fraction = F.least((F.col("position") + begin) / F.col("group_rows"), F.lit(1 - 2.0**-53))
     interleaved = stored(
         ranked.select("doc_id", "stratum", "size", "text_crc32", fraction.alias("fraction")), "source-ranks"
     ).withColumn("slice", F.floor(F.col("fraction") * slices)).withColumn("corpus", F.lit(0))

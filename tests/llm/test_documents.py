@@ -62,6 +62,16 @@ def test_shards_hold_every_source_in_proportion(spark, folder):
         assert len(small) == 4 and all(2 <= n <= 5 for n in small.values())
 
 
+def test_many_small_sources_leave_every_shard_its_share_of_a_large_one(spark, folder):
+    docs = [(i if i % 3 else 0, f"text {i}", "en", "large" if i % 2 else f"s{i}") for i in range(4800)]
+    path = folder(docs)
+    source = {text: source for _, text, _, source in docs}
+    rows = document_shards(spark, path, shards=12).join(spark.read.parquet(f"{path}/documents.parquet").selectExpr("crc32(text) AS text_crc32", "text"), "text_crc32").collect()
+    assert len(rows) == 4800
+    large = Counter(r.shard for r in rows if source[r.text] == "large")
+    assert len(large) == 12 and all(150 < n < 250 for n in large.values())
+
+
 def test_cell_links_join_what_all_pairs_join():
     rng = np.random.default_rng(2)
     codes = rng.integers(0, 2**63, 6, dtype=np.uint64)[rng.integers(0, 6, 600)]
