@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import reduce
 from itertools import groupby
 
 import ahocorasick
@@ -18,11 +17,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.llm.storage import stored
+
 #: One edit is allowed for so many characters of an item.
 CHARS_PER_EDIT = 20
 #: Characters of items that one pass over the texts looks for; larger benchmarks take several passes.
 BLOCK_CHARS = 8_000_000
-LEAK = "array<struct<item_id:bigint,distance:int,start:int,end:int>>"
+LEAK_ROW = "struct<item_id:bigint,distance:int,start:int,end:int>"
+LEAK = f"array<{LEAK_ROW}>"
 _WORD = re.compile(r"\w+")
 
 
@@ -31,8 +33,11 @@ def normalized(text: str | None) -> str:
     return " ".join(_WORD.findall((text or "").lower()))
 
 
-def best_match(pattern: str, text: str) -> tuple[int, int]:
-    """Smallest edit distance of ``pattern`` to any part of ``text``, and where that part ends."""
+def best_match(pattern: str, text: str, from_start: bool = False) -> tuple[int, int]:
+    """Smallest edit distance of ``pattern`` to any part of ``text``, and where that part ends.
+
+    ``from_start`` admits only parts that begin where the text does.
+    """
     where: dict[str, int] = {}
     for i, c in enumerate(pattern):
         where[c] = where.get(c, 0) | 1 << i
@@ -44,7 +49,7 @@ def best_match(pattern: str, text: str) -> tuple[int, int]:
         diagonal = (((equal & up) + up) ^ up) | equal | down
         right_up, right_down = (down | ~(diagonal | up)) & full, up & diagonal
         distance += bool(right_up & last) - bool(right_down & last)
-        right_up, right_down = right_up << 1 & full, right_down << 1 & full
+        right_up, right_down = (right_up << 1 | from_start) & full, right_down << 1 & full
         vertical = equal | down
         up, down = (right_down | ~(vertical | right_up)) & full, right_up & vertical
         if distance < best:
@@ -53,10 +58,14 @@ def best_match(pattern: str, text: str) -> tuple[int, int]:
 
 
 class PieceIndex:
-    """All pieces of some items in one automaton."""
+    """All pieces of some items (id and normalized text) in one automaton.
+
+    Items and texts are searched with a blank at either end, so an item begins
+    and ends where words do; letters attached to it count as edits.
+    """
 
     def __init__(self, items: list[tuple[int, str]], chars_per_edit: int):
-        self._items = [(item_id, text, len(text) // chars_per_edit) for item_id, text in items]
+        self._items = [(item_id, f" {text} ", len(text) // chars_per_edit) for item_id, text in items]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for number, (_, text, budget) in enumerate(self._items):
             cuts = [i * len(text) // (budget + 1) for i in range(budget + 2)]
@@ -69,7 +78,7 @@ class PieceIndex:
 
     def find(self, text: str | None) -> list[dict[str, int]]:
         """Items in the text with their distance and place in the normalized text, one row per occurrence."""
-        text = normalized(text)
+        text = f" {normalized(text)} "
         starts = sorted(
             {(n, at + 1 - length - begin) for at, (length, places) in self._automaton.iter(text) for n, begin in places}
         )
@@ -84,11 +93,16 @@ class PieceIndex:
                 distance, end = best_match(item, text[low : start + len(item) + budget])
                 if distance <= budget:
                     covered = low + end
-                    found.append({"item_id": item_id, "distance": distance, "start": max(0, covered - len(item)), "end": covered})
+                    _, length = best_match(item[::-1], text[low:covered][::-1], from_start=True)
+                    part = text[covered - length : covered]
+                    # places don't count the blanks around the item, nor the one before the text
+                    first = covered - length + part.startswith(" ") - 1
+                    found.append({"item_id": item_id, "distance": distance, "start": first, "end": first + len(part.strip())})
         return found
 
 
 def _item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
+    """The items with a word and an id, some ``BLOCK_CHARS`` characters at a time."""
     block, chars = [], 0
     for row in benchmark.select("item_id", "text").dropDuplicates().orderBy("item_id", "text").toLocalIterator():
         text = normalized(row["text"])
@@ -102,37 +116,56 @@ def _item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
         yield block
 
 
-def leaks(text: Column, benchmark: DataFrame, chars_per_edit: int = CHARS_PER_EDIT) -> Column:
-    """Array of the benchmark items found in each whole text, with edit distance and place.
+def occurrences(text: Column, items: list[tuple[int, str]], chars_per_edit: int = CHARS_PER_EDIT) -> Column:
+    """Array of the items (id and normalized text) found in each whole text, with edit distance and place.
 
-    ``benchmark`` has item_id and text; items without a word or an id are never
-    found.  Null and empty texts hold none.
+    Null and empty texts hold none.
     """
 
-    def search(items: list[tuple[int, str]]) -> Column:
-        @F.pandas_udf(LEAK)
-        def found(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            index = PieceIndex(items, chars_per_edit)
-            for texts in batches:
-                yield pd.Series([index.find(t) for t in texts], dtype=object)
+    @F.pandas_udf(LEAK)
+    def found(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        index = PieceIndex(items, chars_per_edit)
+        for texts in batches:
+            yield pd.Series([index.find(t) for t in texts], dtype=object)
 
-        return found(text)
+    return found(text)
 
-    found = [search(items) for items in _item_blocks(benchmark)]
-    return reduce(lambda a, b: F.concat(a, b), found) if found else F.array().cast(LEAK)
+
+def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """A row per benchmark item found in a document: doc_id, item_id, distance, start and end.
+
+    ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns
+    are not read.  Items without a word or an id are never found, repeated items
+    are found once and repeated documents each.  An empty table on either side
+    gives no rows.  Every block of items is one pass over the texts, whose finds
+    are written before the next block is read, so only one is held at a time.
+    """
+    found = docs.select("doc_id", F.lit(None).cast(LEAK_ROW).alias("leak")).limit(0)
+    for items in _item_blocks(benchmark):
+        found = found.union(stored(docs.select("doc_id", F.explode(occurrences(F.col("text"), items)).alias("leak")), "leaks"))
+    return found.select("doc_id", "leak.*")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
-    return docs.filter(F.size(leaks(F.col("text"), benchmark)) == 0)
+    """The documents that hold no benchmark item, with all their columns.
+
+    Documents without a text or an id stay, and so do repeated ones; items
+    without a word or an id are passed over.  One-word items count too, so leave
+    everyday words out of the benchmark.
+    """
+    for number, items in enumerate(_item_blocks(benchmark)):
+        if number:
+            docs = stored(docs, "unleaked")  # lets go of the earlier items
+        docs = docs.filter(F.size(occurrences(F.col("text"), items)) == 0)
+    return docs
 
 
 def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents hold which benchmark items?
 
     Returns a row per occurrence: doc_id, item_id, distance (edits) and the
-    characters from start to end in the normalized text.
+    characters from start to end in the normalized text.  ``leaks`` tells how
+    odd rows are taken.
     """
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    found = leaks(F.col("text"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return docs.select("doc_id", F.explode(found).alias("leak")).select("doc_id", "leak.*")
+    read = spark.read.parquet
+    return leaks(read(f"{data_dir}/documents.parquet"), read(f"{data_dir}/benchmark.parquet"))

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from basketry.llm.decontamination import best_match, document_leaks, without_leaks
+from basketry.llm.decontamination import CHARS_PER_EDIT, PieceIndex, best_match, document_leaks, normalized, without_leaks
 from basketry.llm.license_scan import PHRASES, document_licenses, license_spans
 from basketry.llm.quality_classifier import document_quality
 from basketry.llm.quality_rules import document_quality_rules
@@ -133,6 +133,51 @@ def test_leaks_are_found_through_edits_and_clean_texts_stay(spark, folder):
     assert {r.doc_id for r in without_leaks(read(f"{path}/documents.parquet"), read(f"{path}/benchmark.parquet")).collect()} == {2, 3}
 
 
+def test_items_are_found_where_a_search_of_all_places_finds_them():
+    rng = random.Random(7)
+    items = [(i, normalized(prose(rng, 1 + i * i // 20))[: 3 + 7 * i].strip()) for i in range(57)]
+    index = PieceIndex(items, CHARS_PER_EDIT)
+    hits = 0
+    for _ in range(60):
+        parts = [prose(rng, 20)]
+        for _, item in rng.sample(items, 3):
+            letters = list(item)
+            for _ in range(rng.randint(0, 1 + len(item) // 15)):  # some within the budget, some beyond it
+                letters[rng.randrange(len(letters))] = rng.choice(["", "x", "ab"])
+            parts += ["".join(letters), prose(rng, 10)]
+        text = normalized(rng.choice([" ", "", ". "]).join(parts))
+        expected = {}
+        for i, item in items:
+            distance, _ = best_match(f" {item} ", f" {text} ")
+            if distance <= len(item) // CHARS_PER_EDIT:
+                expected[i] = distance
+        found = {}
+        for leak in index.find(text):
+            i, part = leak["item_id"], text[leak["start"] : leak["end"]]
+            assert best_match(f" {items[i][1]} ", f" {text} "[leak["start"] : leak["end"] + 2])[0] == leak["distance"]
+            assert part == part.strip()
+            found[i] = min(found.get(i, 99), leak["distance"])
+        assert found == expected
+        hits += len(found)
+    assert hits > 60
+
+
+def test_short_items_are_not_found_inside_words(spark, folder):
+    docs = [(1, "Her eyes, someone wordy", "en", "a"), (2, "Oh yes: one  word. Yes", "en", "a")]
+    found = document_leaks(spark, folder(docs, items=[(1, "yes"), (2, "One word!")])).collect()
+    assert sorted(tuple(r) for r in found) == [(2, 1, 0, 3, 6), (2, 1, 0, 16, 19), (2, 2, 0, 7, 15)]
+
+
+def test_leaks_of_odd_rows_and_of_several_blocks_of_items(spark, odd, empty, monkeypatch):
+    read = spark.read.parquet
+    assert [tuple(r) for r in document_leaks(spark, odd).collect()] == [(4, 3, 0, 0, 8)]
+    assert document_leaks(spark, empty).count() == 0
+    monkeypatch.setattr("basketry.llm.decontamination.BLOCK_CHARS", 5)
+    items = spark.createDataFrame([(1, "one word"), (2, "text without an id"), (3, "same"), (3, "same")], "item_id long, text string")
+    kept = without_leaks(read(f"{odd}/documents.parquet"), items).collect()
+    assert sorted(r.doc_id for r in kept) == [1, 2, 3, 5, 8]
+
+
 @pytest.mark.parametrize("items", [[], [(1, None), (2, " .")]])
 def test_a_benchmark_without_words_is_never_found(spark, folder, items):
     path = folder([(1, "some text", "en", "a"), (2, None, "en", "a")], items=items)
