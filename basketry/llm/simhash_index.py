@@ -191,11 +191,12 @@ def without_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4
     fingerprints.  A row without an id stays only if no row of its group has one.
     """
     groups = stored(_grouped(docs, shingle, max_bits), "near-duplicates")
+    columns = [F.col(f"`{c}`") for c in docs.columns]  # quoted, as names may hold dots
     if groups.groupBy("doc_id").count().filter("count > 1 OR doc_id IS NULL").isEmpty():
-        return docs.join(groups.filter("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+        return docs.join(groups.filter("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(columns)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "code")).alias("first")
     kept = groups.groupBy("root").agg(first).select(F.col("first.doc_id").alias("kept_id"), F.col("first.code").alias("kept_code"))
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    row = F.struct(*columns).alias("row")
     marked = docs.select(row, F.col("doc_id").alias("own_id"), fingerprint(F.col("text"), shingle).alias("own_code"))
     found = marked.join(kept, F.col("own_id").eqNullSafe(F.col("kept_id")) & (F.col("own_code") == F.col("kept_code")), "left_semi")
     return found.dropDuplicates(["own_id", "own_code"]).select("row.*")

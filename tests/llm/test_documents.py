@@ -101,6 +101,12 @@ def test_near_copies_leave_one_document(spark):
     assert sorted(r.doc_id or -1 for r in without_near_duplicates(frame).collect()) == sorted({min(v) for v in linked.values()})
 
 
+def test_columns_with_a_dot_in_their_name_stay(spark):
+    docs = spark.createDataFrame([(1, "a text", "x"), (2, "a text", "y")], "doc_id long, text string, `meta.kind` string")
+    kept = without_near_duplicates(docs)
+    assert kept.columns == docs.columns and [tuple(r) for r in kept.collect()] == [(1, "a text", "x")]
+
+
 def test_different_texts_that_share_an_id_all_stay(spark):
     rng = random.Random(9)
     a, b, c, d = (prose(rng, 300) for _ in range(4))
