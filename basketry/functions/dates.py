@@ -17,10 +17,19 @@ def ntz_literal(value: str | _dt.datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ'{value}'")
 
 
+def elapsed_micros(start: Column, end: Column) -> Column:
+    """Microseconds from ``start`` to ``end`` as written.
+
+    ``timestamp_diff`` goes through the session's time zone, where an hour of
+    spring doesn't exist; the difference of two zone-less timestamps does not.
+    """
+    return F.call_function("div", end - start, F.expr("INTERVAL '0.000001' SECOND"))
+
+
 def epoch_micros(ts: Column | str) -> Column:
     """Microseconds since 1970-01-01 00:00 as written, with no zone shift."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_diff("MICROSECOND", ntz_literal("1970-01-01 00:00:00"), ts)
+    return elapsed_micros(ntz_literal("1970-01-01 00:00:00"), ts)
 
 
 def hour_start(ts: Column | str) -> Column:
@@ -41,7 +50,7 @@ def elapsed_days(start: Column | str, end: Column | str) -> Column:
     """
     start = F.col(start) if isinstance(start, str) else start
     end = F.col(end) if isinstance(end, str) else end
-    micros = F.timestamp_diff("MICROSECOND", start, end)
+    micros = elapsed_micros(start, end)
     # floor division on longs: exact for negative spans too
     return (micros - F.pmod(micros, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)
 

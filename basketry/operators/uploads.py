@@ -13,6 +13,7 @@ from basketry.functions.text import decimal_or_null, is_decimal_text, present
 
 NUMERIC = ["total_spend", "num_transactions", "frequency", "unique_categories"]
 FIVE = ["customer_ref", *NUMERIC]
+TIMESTAMP = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$"
 EXTRA = ["purchase_date", "loyalty_program"]
 
 
@@ -80,6 +81,7 @@ def typed_upload_rows(up: DataFrame, report: DataFrame | None = None) -> DataFra
         _whole("num_transactions").alias("num_transactions"),
         decimal_or_null("frequency").alias("frequency"),
         _whole("unique_categories").alias("unique_categories"),
-        F.try_to_timestamp(ts_text, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz").alias("purchase_ts"),
+        # cast straight to a zone-less time: the session's time zone may lack an hour
+        F.when(ts_text.rlike(TIMESTAMP), ts_text.try_cast("timestamp_ntz")).alias("purchase_ts"),
         _whole("loyalty_program").try_cast("int").alias("loyalty_program"),
     )
