@@ -1,10 +1,12 @@
 """Toxicity scores by weak supervision.
 
 Many simple voters look for words of a lexicon, for word beginnings that mark
-toxic texts in the labelled sample, and for patterns.  A generative label model
-estimates how accurate each voter is and which voters say the same thing twice;
-its posterior labels train a linear classifier over the voters' hits, which then
-scores every text.
+toxic texts in the labelled sample, and for patterns.  The sample's labels choose the
+voters and how dense their hits must be for a vote.  A generative label model
+then estimates how accurate each voter is and which voters say the same thing
+twice, and labels the sample anew from the votes alone, so single wrong labels
+don't count.  These posterior labels train a linear classifier over the density
+of the voters' hits, which scores every text.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
+from math import log1p
 
 import numpy as np
 import pandas as pd
@@ -30,9 +33,10 @@ LEXICON = (
 ).split()
 #: Patterns over the whole text, each a voter of its own.
 PATTERNS = {"masked word": r"\b[a-z]+[*@#$]{2,}[a-z]+\b", "insulting address": r"\byou(?: are|'re)? (?:a |an |such )?(?:idiot|moron|loser|clown)"}
-#: Bounds of the training sample and of the learned lexicon.
+#: Bound of the training sample.
 TRAINING_ROWS_PER_CLASS = 4000
-MAX_STEMS = 256
+#: Hits are counted per 1,000 characters; texts shorter than this count as this long.
+SHORTEST_CHARS = 200
 STEM_CHARS = range(4, 9)
 THRESHOLD = 0.3
 _WORD = re.compile(r"[^\W\d_]+")
@@ -58,7 +62,7 @@ def learned_stems(texts: list[str], toxic: np.ndarray, min_texts: int = 5, min_s
     ratio = max(1, toxic.sum()) / max(1, (~toxic).sum())
     sure = {s for s in common if counts[s] >= min_share * (counts[s] + clean[s] * ratio + 1)}
     left, chosen = [stems(t) & sure for t, y in zip(texts, toxic) if y], []
-    while len(chosen) < MAX_STEMS and (gain := Counter(chain.from_iterable(left))):
+    while gain := Counter(chain.from_iterable(left)):
         best, texts_hit = min(gain.items(), key=lambda x: (-x[1], len(x[0]), x[0]))
         if texts_hit < min_texts:
             break
@@ -84,7 +88,8 @@ class Voters(dict):
         self[token] = tuple(found)
         return self[token]
 
-    def hits(self, text: str | None) -> dict[int, int]:
+    def densities(self, text: str | None) -> dict[int, float]:
+        """Logarithm of one plus the hits in 1,000 characters, for the voters with a hit."""
         if len(self) > _MAX_WORDS:
             self.clear()
         lower = (text or "").lower()
@@ -93,38 +98,74 @@ class Voters(dict):
         for i, pattern in enumerate(self._patterns):
             if n := sum(1 for _ in pattern.finditer(lower)):
                 found[first + i] = n
-        return found
+        chars = max(len(lower), SHORTEST_CHARS)
+        return {voter: log1p(1000 * n / chars) for voter, n in found.items()}
 
     def features(self, texts: list[str]) -> np.ndarray:
         out = np.zeros((len(texts), len(self.names)))
         for row, text in enumerate(texts):
-            for voter, n in self.hits(text).items():
-                out[row, voter] = np.log1p(n)
+            for voter, density in self.densities(text).items():
+                out[row, voter] = density
         return out
 
 
-def label_posteriors(votes: np.ndarray, given: np.ndarray, share: float, rounds: int = 20, trust: float = 0.98) -> np.ndarray:
-    """Probability of label 1 for each row, from all voters and the given labels.
+def vote_limits(features: np.ndarray, given: np.ndarray, cost: float = 5.0) -> np.ndarray:
+    """From which value on each feature votes for label 1; infinite where it never should.
 
-    Expectation maximisation estimates how often each voter fires on either
-    class.  Voters that fire together more than the class explains carry shared
-    evidence: each is weighted down by its correlations with the others.  The
-    given labels are one more voter, right with probability ``trust``.
+    Takes the limit with the largest share of label 1 beyond it, less ``cost``
+    times the share of label 0.
     """
-    fired = (votes > 0).astype(float)
-    posterior = np.where(given == 1, trust, 1 - trust)
-    gold = np.where(given == 1, 1, -1) * np.log(trust / (1 - trust))
-    for _ in range(rounds):
-        weight = np.stack([1 - posterior, posterior])
-        rate = (weight @ fired + 0.05) / (weight.sum(axis=1, keepdims=True) + 1)
-        residual = fired - weight.T @ rate
+    limits = np.full(features.shape[1], np.inf)
+    worth = np.where(given, 1 / max(1, given.sum()), -cost / max(1, (~given).sum()))
+    for voter, values in enumerate(features.T):
+        hit = np.flatnonzero(values)
+        hit = hit[np.argsort(-values[hit])]
+        gain = np.cumsum(worth[hit])
+        gain[:-1][values[hit][:-1] == values[hit][1:]] = 0  # equal values are beyond the limit together
+        if len(hit) and gain.max() > 0:
+            limits[voter] = values[hit[gain.argmax()]]
+    return limits
+
+
+@dataclass
+class LabelModel:
+    """What the votes say: ``posterior`` is the probability of label 1 for each row.
+
+    ``rates`` holds how often each voter votes on rows of label 0 and of label 1,
+    and ``correlations`` what voters share beyond that; both have one more voter
+    in front, which votes where no other does.  Wrong given labels blur the rates.
+    """
+
+    posterior: np.ndarray
+    rates: np.ndarray
+    correlations: np.ndarray
+
+
+def fit_label_model(votes: np.ndarray, given: np.ndarray, belief: float = 1.0, tolerance: float = 1e-5) -> LabelModel:
+    """Estimate voters and labels in turn (expectation maximisation) from ``votes``, true where a voter votes for 1.
+
+    The given labels enter through the voters' rates only, as ``belief`` times
+    as many rows beside those labelled by the votes; without them a kind of label
+    1 that few voters know would drift to the other side.  A row's own label never
+    enters its posterior.  Voters should seldom be wrong: silence is no evidence.  Each voter's evidence is
+    divided by its correlations with all voters, so copies count once.
+    """
+    fired = np.column_stack([~votes.any(axis=1), votes]).astype(float)
+    weight = np.stack([~given, given]).astype(float)
+    known, rows, share = weight @ fired, weight.sum(axis=1, keepdims=True), given.mean()
+    step = 1.0
+    while True:
+        rates = (weight @ fired + belief * known + 0.05) / (weight.sum(axis=1, keepdims=True) + belief * rows + 1)
+        residual = fired - weight.T @ rates
         spread = np.sqrt((residual**2).sum(axis=0)) + 1e-9
-        correlation = np.clip((residual.T @ residual) / np.outer(spread, spread), 0, 1)
-        redundancy = np.maximum(correlation.sum(axis=1), 1)
-        fires, silent = np.log(rate[1] / rate[0]), np.log((1 - rate[1]) / (1 - rate[0]))
-        odds = np.log(share / (1 - share)) + gold + (fired * fires + (1 - fired) * silent) @ (1 / redundancy)
-        posterior = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-    return posterior
+        correlations = np.clip((residual.T @ residual) / np.outer(spread, spread), 0, 1)
+        evidence = np.log(rates[1] / rates[0]) / np.maximum(correlations.sum(axis=1), 1)
+        posterior = 1 / (1 + np.exp(-np.clip(np.log(share / (1 - share)) + fired @ evidence, -30, 30)))
+        change = step * (posterior - weight[1])
+        if np.abs(change).max() < tolerance:
+            return LabelModel(posterior, rates, correlations)
+        weight = np.stack([weight[0] - change, weight[1] + change])
+        step *= 0.98  # shorter steps settle estimates that would swing
 
 
 def fit_linear(features: np.ndarray, target: np.ndarray, weight: np.ndarray, ridge: float = 1.0) -> np.ndarray:
@@ -157,7 +198,7 @@ class ToxicityModel:
         def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             voters = Voters(stems)
             for texts in batches:
-                odds = [beta[0] + sum(beta[v + 1] * np.log1p(n) for v, n in voters.hits(t).items()) for t in texts]
+                odds = [beta[0] + sum(beta[v + 1] * d for v, d in voters.densities(t).items()) for t in texts]
                 yield pd.Series(1 / (1 + np.exp(-np.array(odds, float))))
 
         return scores(text)
@@ -175,14 +216,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, rows_per_cl
     texts = sample["text"].tolist()
     stems = learned_stems(texts, toxic)
     features = Voters(stems).features(texts)
-    posterior = label_posteriors(features, toxic, toxic.mean())
+    posterior = fit_label_model((features > 0) & (features >= vote_limits(features, toxic)), toxic).posterior
     # the sample holds both kinds alike; weights bring back their share
     weight = np.where(toxic, share / toxic.mean(), (1 - share) / (1 - toxic.mean()))
     return ToxicityModel(stems, fit_linear(features, posterior, weight, ridge=0.1))
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that score below ``threshold``, with all their columns."""
+    """The documents that score below ``threshold``, with all their columns.
+
+    Null and empty texts score as texts without a hit; repeated rows are scored
+    each, and no documents give no rows.
+    """
     model = fit_toxicity(docs, labels, id_remainder(F.col("doc_id"), 4) != 2)
     return docs.filter(model.score(F.col("text")) < threshold)
 
@@ -192,7 +237,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns doc_id, held_out (not learned from), score and predicted (1 from
     a score of 0.3).  Only the text enters the score.  Null and empty texts get
-    the score of a text without any hit; repeated rows are scored each.
+    the score of a text without any hit; repeated rows are scored each, and no
+    documents give no rows.
     """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     held_out = id_remainder(F.col("doc_id"), 4) == 2

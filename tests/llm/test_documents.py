@@ -13,7 +13,7 @@ from basketry.llm.quality_classifier import document_quality
 from basketry.llm.quality_rules import document_quality_rules
 from basketry.llm.sharding import document_shards
 from basketry.llm.simhash_index import cell_links, document_fingerprint_groups, simhash, without_near_duplicates
-from basketry.llm.toxicity import document_toxicity
+from basketry.llm.toxicity import document_toxicity, fit_label_model, vote_limits
 from tests.llm.conftest import ODD, SCHEMA
 
 JOBS = [document_licenses, document_shards, document_fingerprint_groups, document_toxicity, document_quality, document_quality_rules]
@@ -192,6 +192,30 @@ def test_a_benchmark_without_words_is_never_found(spark, folder, items):
     assert without_leaks(read(f"{path}/documents.parquet"), read(f"{path}/benchmark.parquet")).count() == 2
 
 
+def test_the_label_model_finds_planted_accuracies_correlations_and_wrong_labels():
+    rng = np.random.default_rng(11)
+    truth = rng.random(6000) < 0.3
+    rates = np.array([[0.004, 0.5], [0.002, 0.4], [0.01, 0.6], [0.005, 0.5], [0.01, 0.5], [0.004, 0.6]])
+    votes = rng.random((6000, 6)) < rates[:, truth.astype(int)].T
+    votes = np.column_stack([votes, np.where(rng.random(6000) < 0.95, votes[:, 5], rng.random(6000) < 0.01)])  # a near copy
+    given = truth ^ (rng.random(6000) < 0.1)
+    wrong = (fit_label_model(votes, given).posterior >= 0.5) != truth
+    assert wrong.mean() < 0.05 and wrong[given != truth].mean() < 0.1
+    model = fit_label_model(votes, truth)
+    assert np.abs(model.rates[:, 1:7] - rates.T).max() < 0.05
+    pairs = model.correlations[1:, 1:] - np.eye(7)
+    assert pairs[5, 6] > 0.7 and np.sort(pairs, axis=None)[-3] < 0.3
+
+
+def test_vote_limits_equal_a_trial_of_all_values():
+    rng = np.random.default_rng(12)
+    for _ in range(50):
+        values, given = rng.integers(0, 6, (40, 3)) * 1.0, rng.random(40) < 0.5
+        for column, limit in zip(values.T, vote_limits(values, given)):
+            worth = {v: (column >= v)[given].mean() - 5 * (column >= v)[~given].mean() for v in set(column) - {0.0}}
+            assert limit == np.inf and max(worth.values()) < 1e-9 or abs(worth[limit] - max(worth.values())) < 1e-9
+
+
 def test_classifiers_on_held_out_documents(spark, folder):
     rng = random.Random(6)
     docs, labels = [], []
