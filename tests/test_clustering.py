@@ -36,6 +36,39 @@ def test_scores_on_hand_case(spark):
     assert evaluation.silhouette(one, "customer_id", ["x"]).first()["silhouette"] is None
 
 
+def test_scores_over_all_pairs_do_not_depend_on_the_groups(spark):
+    rng = np.random.default_rng(21)
+    x, cluster, other = rng.normal(size=(900, 2)).round(2), rng.integers(0, 5, 900), rng.integers(0, 40, 900)
+    rows = [(i, *map(float, p), int(a), int(b)) for i, (p, a, b) in enumerate(zip(x, cluster, other))]
+    df = spark.createDataFrame(rows, "id long, x double, y double, a int, b int")
+    apart = np.sqrt(((x[:, None] - x[None]) ** 2).sum(axis=2))
+
+    def expected(labels):
+        ones = np.eye(labels.max() + 1)[labels]
+        mean, own = apart @ ones / ones.sum(axis=0), ones.astype(bool)
+        inside = mean[own] * ones.sum(axis=0)[labels] / (ones.sum(axis=0)[labels] - 1)
+        nearest = np.where(own, np.inf, mean).min(axis=1)
+        return ((nearest - inside) / np.maximum(nearest, inside)).mean()
+
+    for group_rows in (70, 20_000):
+        got = {r.label: r.silhouette for r in evaluation.silhouettes(df, "id", ["x", "y"], ["a", "b"], group_rows).collect()}
+        assert got == pytest.approx({"a": expected(cluster), "b": expected(other)}, abs=1e-9)
+
+
+def test_davies_bouldin_of_thousands_of_clusters(spark, monkeypatch):
+    monkeypatch.setattr(evaluation, "GROUP_ROWS", 700)
+    rng = np.random.default_rng(22)
+    x, labels = rng.normal(size=(9000, 2)), np.arange(9000) % 3000
+    df = spark.createDataFrame([(*map(float, p), int(c)) for p, c in zip(x, labels)], "x double, y double, cluster int")
+    centre = np.stack([x[labels == c].mean(axis=0) for c in range(3000)])
+    spread = np.bincount(labels, np.sqrt(((x - centre[labels]) ** 2).sum(axis=1))) / 3
+    apart = np.sqrt(((centre[:, None] - centre[None]) ** 2).sum(axis=2))
+    np.fill_diagonal(apart, np.inf)
+    score = evaluation.davies_bouldin(df, ["x", "y"])
+    assert score.first()["score"] == pytest.approx(((spread[:, None] + spread) / apart).max(axis=1).mean(), rel=1e-9)
+    assert "NestedLoop" not in score._jdf.queryExecution().toString()
+
+
 def test_dbscan_hand_case(spark):
     df = _points(spark, [0, 1, 4, 6])
     got = {r["customer_id"]: r["cluster"] for r in db.dbscan(df, "customer_id", ["x"], 1.0, 2).collect()}
