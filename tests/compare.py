@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import decimal
+import io
 import math
+import re
 
 import duckdb
 import pandas as pd
@@ -62,3 +65,11 @@ def assert_same(df, con, sql, digits=6):
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
         assert len(g) == len(w) and all(same_value(a, b) for a, b in zip(g, w)), f"{g} != {w}"
+
+
+def moves_of(df, column):
+    """How many exchanges of the plan of ``df`` carry ``column``."""
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        df.explain("formatted")
+    return len(re.findall(rf"\) Exchange\nInput \[\d+\]: \[[^\n]*\b{column}#", text.getvalue()))

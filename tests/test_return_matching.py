@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from basketry.operators import returns
 from basketry.schemas import INVOICE_LINES
+from tests.compare import moves_of
 
 # (case, [(line_id, day, quantity)], {purchase line_id: quantity_cancelled})
 CASES = [
@@ -78,3 +79,13 @@ def test_slices_on_odd_tables(spark, odd_dir):
     want = returns.clean_sales(base)
     got = returns.clean_sales(base, 2)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_descriptions_move_once_and_repeats_are_one_candidate(spark):
+    rows = _rows()
+    again = [(row[0] + 100, *row[1:-1], "f2") for row in rows]  # every line is sent once more in a later file
+    df = spark.createDataFrame(rows + again, INVOICE_LINES)
+    sales = returns.clean_sales(df)
+    assert moves_of(sales, "description") == 1
+    got = {r["line_id"]: r["quantity_cancelled"] for r in sales.collect()}
+    assert got == {i: wanted.get(i, 0) for _, lines, wanted in CASES for i, _, q in lines if q > 0}
