@@ -1,5 +1,8 @@
 """Segments that are followed over time or carried over to uploads, and exact quantiles."""
 
+import datetime as dt
+from decimal import Decimal
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +10,8 @@ from pyspark.sql import functions as F
 from basketry.operators import customers, returns
 from basketry.operators.ordering import exact_quantiles
 from basketry.plans import sales_jobs, segment_jobs
-from basketry.schemas import FEATURES
+from basketry.schemas import FEATURES, INVOICE_LINES
+from tests.compare import moves_of
 
 
 def test_quantiles_of_a_value_that_most_rows_share(spark):
@@ -40,6 +44,20 @@ def test_history_measures_equal_rfm_of_the_lines_before_each_date(spark, sf_smal
     assert spark.read.parquet(str(tmp_path / "moves")).agg(F.sum("customers")).first()[0] == len(history)
 
 
+def test_measures_at_dates_move_each_line_once(spark):
+    day = lambda d: dt.datetime(2011, 1, d, 10)
+    lines = [  # one purchase of 9 that two returns cancel in turn, then another purchase
+        (1, "100", "1A", "CUP", 9, day(2), Decimal("2.0000"), "7", "France", "f"),
+        (2, "C101", "1A", "CUP", -4, day(4), Decimal("2.0000"), "7", "France", "f"),
+        (3, "C102", "1A", "CUP", -1, day(6), Decimal("2.0000"), "7", "France", "f"),
+        (4, "103", "2B", "JUG", 1, day(8), Decimal("5.0000"), "7", "France", "f"),
+    ]
+    got = customers.rfm_at_dates(spark.createDataFrame(lines, INVOICE_LINES), [f"2011-01-{d:02}" for d in (1, 3, 5, 7, 9, 11)])
+    assert moves_of(got, "description") == 1
+    rows = [(r["as_of"].day, r["recency"], r["frequency"], r["monetary"]) for r in got.orderBy("as_of").collect()]
+    assert rows == [(3, 0, 1, 18), (5, 2, 1, 10), (7, 4, 1, 16), (9, 0, 2, 21), (11, 2, 2, 21)]
+
+
 def test_uploads_get_the_nearest_saved_segment(spark, sf_small, tmp_path):
     out = segment_jobs.score_uploads(spark, sf_small, model_to=str(tmp_path / "model"), save_to=str(tmp_path / "scored"))
     got = out.orderBy("upload_id", "row_no").toPandas()
