@@ -89,3 +89,22 @@ def test_descriptions_move_once_and_repeats_are_one_candidate(spark):
     assert moves_of(sales, "description") == 1
     got = {r["line_id"]: r["quantity_cancelled"] for r in sales.collect()}
     assert got == {i: wanted.get(i, 0) for _, lines, wanted in CASES for i, _, q in lines if q > 0}
+
+
+def test_summaries_move_only_the_columns_they_name(spark):
+    rows = _rows()
+    # the same line but for its country, which nobody reads
+    rows.append((50, *rows[0][1:8], "France", "f1"))
+    df = spark.createDataFrame(rows + [(row[0] + 100, *row[1:-1], "f2") for row in rows], INVOICE_LINES)
+    sales = returns.clean_sales(df, columns=["line_id", "invoice_ts"])
+    assert sales.columns == ["line_id", "invoice_ts", "quantity_cancelled", "net_amount"]
+    assert moves_of(sales, "description") == moves_of(sales, "country") == 0
+    whole = returns.clean_sales(df).select(sales.columns)
+    assert sorted(sales.collect()) == sorted(whole.collect())
+
+
+def test_purchases_without_a_return_of_their_key_take_no_part(spark):
+    rows = [(i, f"{i:06d}", f"{i % 50}", "ITEM", 1, dt.datetime(2011, 1, 1), Decimal(1), f"{i}", "France", "f1") for i in range(1000, 1500)]
+    df = spark.createDataFrame(_rows() + rows, INVOICE_LINES)
+    marked = returns._of_returned_keys(df.select("line_id", "customer_id", "stock_code", "quantity"))
+    assert {r["line_id"] for r in marked.collect()} == {line_id for _, lines, _ in CASES for line_id, _, _ in lines}
