@@ -108,3 +108,14 @@ def test_purchases_without_a_return_of_their_key_take_no_part(spark):
     df = spark.createDataFrame(_rows() + rows, INVOICE_LINES)
     marked = returns._of_returned_keys(df.select("line_id", "customer_id", "stock_code", "quantity"))
     assert {r["line_id"] for r in marked.collect()} == {line_id for _, lines, _ in CASES for line_id, _, _ in lines}
+
+
+def test_pairs_come_from_distinct_lines_and_leave_descriptions_where_they_are(spark):
+    rows = _rows()
+    df = spark.createDataFrame(rows + [(row[0] + 100, *row[1:-1], "f2") for row in rows], INVOICE_LINES)
+    pairs = returns.return_candidates(df)
+    assert moves_of(pairs, "description") == 0
+    want = {
+        (r, p) for _, lines, _ in CASES for r, day, q in lines if q < 0 for p, earlier, n in lines if n > 0 and earlier < day
+    }
+    assert sorted((r["return_line_id"], r["purchase_line_id"]) for r in pairs.collect()) == sorted(want)
