@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Memory for encoded words, of which the first and so mostly frequent ones are kept, and what each takes beside its letters and ids.
-CACHE_BYTES = 200_000_000
+CACHE_BYTES = 100_000_000
 WORD_BYTES = 220
 #: End of the Latin letters that are single characters in every normal form.
 LATIN_END = 0x250
