@@ -61,8 +61,8 @@ def _batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
     new_pairs.unpersist()
 
 
-def refresh_features(spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str) -> None:
-    writer = invoice_stream(spark, source_dir, 1).writeStream.foreachBatch(lambda df, bid: _batch(df, bid, state_dir))
+def refresh_features(spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str, files_per_batch: int = 1) -> None:
+    writer = invoice_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(lambda df, bid: _batch(df, bid, state_dir))
     run_available(writer, checkpoint_dir)
 
 
