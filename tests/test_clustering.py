@@ -353,3 +353,7 @@ def test_dbscan_parameter_sweep_laws(spark, sf_small):
     assert row["clusters"] == single.loc[single.cluster >= 0, "cluster"].nunique()
     assert row["noise"] == (single.cluster < 0).sum()
     assert row["noise_pct"] == pytest.approx(100 * row["noise"] / len(single))
+
+
+def test_rows_are_sent_to_a_bounded_number_of_groups():
+    assert evaluation._group_count(5_000_000, evaluation.GROUP_ROWS, 12) <= 50
