@@ -342,6 +342,15 @@ def test_dbscan_sweep_matches_runs_one_by_one(spark):
             assert got[(e, m)] == want, (e, m)
 
 
+def test_dbscan_sweep_lists_no_pairs_of_a_dense_region(spark):
+    x = np.random.default_rng(12).uniform(0, 0.1, (30_000, 2))  # 450 million pairs lie within eps
+    df = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate([*x, (5.0, 5.0)])], "id long, a double, b double")
+    found = db.dbscan_sweep(df, "id", ["a", "b"], [0.2, 0.4], [1, 3]).collect()
+    assert {(r.eps, r.min_samples, r.clusters, r.noise, r.points) for r in found} == {
+        (eps, m, 2 if m == 1 else 1, 0 if m == 1 else 1, 30_001) for eps in (0.2, 0.4) for m in (1, 3)
+    }
+
+
 def test_dbscan_parameter_sweep_laws(spark, sf_small):
     pdf = cluster_jobs.dbscan_parameter_sweep(spark, sf_small).toPandas()
     assert len(pdf) == 100 and pdf[["eps", "min_samples"]].drop_duplicates().shape[0] == 100
