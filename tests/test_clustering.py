@@ -185,6 +185,20 @@ def test_ward_tree_equals_merging_by_steps(spark):
             assert list(cuts.index[cuts[f"k{k}"] == label]) == members
 
 
+def test_ward_rounds_in_one_task_give_the_same_tree(spark, monkeypatch):
+    x = np.random.default_rng(5).normal(size=(300, 2)).round(1)  # many ties
+    rows = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(x)], "id long, a double, b double")
+    searches, nearest = [], hc._nearest
+    monkeypatch.setattr(hc, "_nearest", lambda clusters, count, dims: searches.append(count) or nearest(clusters, count, dims))
+    trees = []
+    for most in (1, 100, 1000):
+        monkeypatch.setattr(hc, "TASK_CLUSTERS", most)
+        searches.clear()
+        trees.append(hc.linkage_table(rows, "id", ["a", "b"]).orderBy("step").collect())
+        assert all(count > most for count in searches)
+    assert trees[0] == trees[1] == trees[2]
+
+
 def _linkage_by_steps(x, linkage, k=1):
     """As ``_ward_by_steps``, by the distances between members."""
     apart = np.linalg.norm(x[:, None] - x, axis=-1)
