@@ -289,6 +289,24 @@ def test_side_by_side_fits_match_single_fits(spark, sf_small):
         assert np.allclose(many["covariances"], one["covariances"], atol=1e-8)
 
 
+def test_mixtures_take_rows_apart_only_once(spark, monkeypatch):
+    """Rounds read the written blocks, and models that begin alike share their start."""
+    df = _points(spark, np.random.default_rng(6).normal(size=400) + np.repeat([0.0, 20.0], 200))
+    starts, fit = [], gmm.km.fit_kmeans
+    monkeypatch.setattr(gmm.km, "fit_kmeans", lambda points, cols, k, seed: starts.append(k) or fit(points, cols, k, seed))
+    models = gmm.fit_many(df, ["x"], [(2, "full"), (2, "diag"), (2, "spherical")])
+    assert starts == [2]
+    for model in models[1:]:  # in one dimension all three are the same
+        assert np.allclose(model["means"], models[0]["means"]) and np.allclose(model["covariances"], models[0]["covariances"])
+    x = np.random.default_rng(7).normal(size=(50, 2))
+    params = (np.array([0.4, 0.6]), np.array([[0.0, 1.0], [2.0, -1.0]]), np.array([[[2.0, 0.5], [0.5, 1.0]], np.eye(2)]))
+    for j in range(2):
+        apart = x - params[1][j]
+        quad = (apart @ np.linalg.inv(params[2][j]) * apart).sum(axis=1)
+        want = np.log(params[0][j]) - 0.5 * (2 * np.log(2 * np.pi) + np.log(np.linalg.det(params[2][j])) + quad)
+        assert np.allclose(gmm._log_resp(x, *params)[0][:, j], want)
+
+
 def test_hierarchical_segments_match_merging_by_steps(spark, sf_small, tmp_path):
     out = cluster_jobs.segment_customers_hierarchical(spark, sf_small, save_to=str(tmp_path / "labelled"))
     labels = out.orderBy("customer_id").toPandas()["cluster"]
